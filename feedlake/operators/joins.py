@@ -1,0 +1,18 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``row_limit`` rows, else ``df`` as is
+    (a shuffled join).  The check counts the side once; use it for lookup
+    tables such as the feed catalog, never for sides that grow with the data
+    without a bound."""
+    n = df.limit(row_limit + 1).count()
+    return F.broadcast(df) if n <= row_limit else df
