@@ -178,34 +178,35 @@ def subscriber_churn_daily(intervals: DataFrame) -> DataFrame:
     the per-day table (one row per calendar day) is ordered for the sum.
     """
     vf, vt = F.col("valid_from"), F.col("valid_to")
-    opened = intervals.select(F.to_date(vf).alias("day"), F.lit(1).alias("o"), F.lit(0).alias("c"), F.lit(0).alias("d"))
-    closed = intervals.where(vt.isNotNull()).select(
-        F.to_date(vt).alias("day"), F.lit(0).alias("o"), F.lit(1).alias("c"), F.lit(0).alias("d")
-    )
-    plus = intervals.select(_counting_day(vf).alias("day"), F.lit(0).alias("o"), F.lit(0).alias("c"), F.lit(1).alias("d"))
-    minus = intervals.where(vt.isNotNull()).select(
-        _counting_day(vt).alias("day"), F.lit(0).alias("o"), F.lit(0).alias("c"), F.lit(-1).alias("d")
-    )
-    per_day = (
-        opened.unionByName(closed)
-        .unionByName(plus)
-        .unionByName(minus)
-        .groupBy("day")
-        .agg(
-            F.sum("o").cast("long").alias("opened"),
-            F.sum("c").cast("long").alias("closed"),
-            F.sum("d").cast("long").alias("delta"),
-        )
-    )
-    touched = opened.select("day").unionByName(closed.select("day"))
-    lo_hi = touched.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    first_delta = per_day.agg(F.min("day").alias("first_delta"))
-    # Both are one-row aggregates; joining them on a constant key keeps the plan
-    # a plain equi-join.
-    one = lo_hi.withColumn("k", F.lit(1)).join(first_delta.withColumn("k", F.lit(1)), "k")
-    days = one.select(
-        F.explode(F.sequence(F.least("first_delta", "lo"), "hi")).alias("day"), "lo"
-    )
+
+    def mark(day, o, c, d):
+        return F.struct(day.alias("day"), F.lit(o).alias("o"), F.lit(c).alias("c"), F.lit(d).alias("d"))
+
+    # One pass over the intervals: each gives up to four day marks.
+    marks = intervals.select(
+        F.explode(
+            F.array(
+                mark(F.to_date(vf), 1, 0, 0),
+                mark(F.to_date(vt), 0, 1, 0),
+                mark(_counting_day(vf), 0, 0, 1),
+                mark(_counting_day(vt), 0, 0, -1),
+            )
+        ).alias("m")
+    ).select("m.*").where(F.col("day").isNotNull())
+    per_day = marks.groupBy("day").agg(
+        F.sum("o").cast("long").alias("opened"),
+        F.sum("c").cast("long").alias("closed"),
+        F.sum("d").cast("long").alias("delta"),
+    )
+    touched = (F.col("opened") > 0) | (F.col("closed") > 0)
+    bounds = per_day.agg(
+        F.min(F.when(touched, F.col("day"))).alias("lo"),
+        F.max(F.when(touched, F.col("day"))).alias("hi"),
+        F.min("day").alias("first_mark"),
+    )
+    days = bounds.select(F.explode(F.sequence(F.least("first_mark", "lo"), "hi")).alias("day"), "lo")
+    # One row per calendar day in range: ordering it in one task is bounded by
+    # the time span, not by the number of subscribers.
     run = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = days.join(per_day, "day", "left").select(
         "day",
