@@ -10,6 +10,7 @@ has to be broadcast.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -26,16 +27,19 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
     return max(1, buckets or shuffle_partitions(df.sparkSession))
 
 
-def fanout(messages: DataFrame, subs: DataFrame, buckets: int | None = None) -> DataFrame:
+def fanout(
+    messages: DataFrame, subs: DataFrame, buckets: int | None = None, on: tuple[str, ...] = ()
+) -> DataFrame:
     """Every message to every subscriber, with no per-user filter.
 
     ``messages`` are formatted before the fan-out, so escaping runs once per
-    message, not once per delivery.
+    message, not once per delivery.  ``on`` names extra columns both sides
+    must share (e.g. the micro-batch a message and a subscriber set belong to).
     """
     b = _buckets(messages, buckets)
-    s = subs.select("subscriber_id", F.pmod(F.xxhash64("subscriber_id"), F.lit(b)).alias("bucket"))
+    s = subs.select(*on, "subscriber_id", F.pmod(F.xxhash64("subscriber_id"), F.lit(b)).alias("bucket"))
     m = messages.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(b - 1))))
-    return m.join(s, "bucket").drop("bucket")
+    return m.join(s, [*on, "bucket"]).drop("bucket")
 
 
 def fanout_as_of(
@@ -50,12 +54,14 @@ def fanout_as_of(
     the salts by hash, so a busy day is split across ``salts`` partitions.
     """
     s = _buckets(messages, salts)
-    day_range = messages.agg(F.min(F.to_date(ts)).alias("lo"), F.max(F.to_date(ts)).alias("hi"))
-    # day_range is one row, so broadcasting it is bounded by construction.
-    iv = intervals.withColumn("k", F.lit(1)).join(F.broadcast(day_range.withColumn("k", F.lit(1))), "k")
-    first = F.greatest(F.to_date("valid_from"), F.col("lo"))
-    last = F.least(F.coalesce(F.to_date("valid_to"), F.col("hi")), F.col("hi"))
-    iv = iv.where(first <= last).select(
+    # The messages' first and last day: two scalars, used as literals.
+    lo_day, hi_day = messages.agg(F.min(F.to_date(ts)), F.max(F.to_date(ts))).first()
+    if lo_day is None:
+        lo_day = hi_day = _dt.date(1970, 1, 1)
+    lo, hi = F.lit(lo_day), F.lit(hi_day)
+    first = F.greatest(F.to_date("valid_from"), lo)
+    last = F.least(F.coalesce(F.to_date("valid_to"), hi), hi)
+    iv = intervals.where(first <= last).select(
         "subscriber_id",
         "valid_from",
         "valid_to",

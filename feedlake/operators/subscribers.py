@@ -204,7 +204,13 @@ def subscriber_churn_daily(intervals: DataFrame) -> DataFrame:
         F.max(F.when(touched, F.col("day"))).alias("hi"),
         F.min("day").alias("first_mark"),
     )
-    days = bounds.select(F.explode(F.sequence(F.least("first_mark", "lo"), "hi")).alias("day"), "lo")
+    # Three scalars, used as literals: first and last touched day, first mark.
+    lo, hi, first_mark = bounds.first()
+    if lo is None:
+        return per_day.select("day", "opened", "closed", F.lit(0).cast("long").alias("active_end")).limit(0)
+    days = intervals.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(min(lo, first_mark)), F.lit(hi))).alias("day"), F.lit(lo).alias("lo")
+    )
     # One row per calendar day in range: ordering it in one task is bounded by
     # the time span, not by the number of subscribers.
     run = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,8 +1,9 @@
 """Readers of the workload's tables.
 
 Each table is one Parquet dataset ``<tables_dir>/<name>.parquet``.  Some tables
-log rows twice; the readers here drop such copies by the column that identifies
-a row, which is one shuffle on a uniformly spread key.
+log rows twice as exact copies; the readers here drop them with ``distinct``,
+a hash aggregate keyed on the whole row (no sort, copies combined map-side),
+which spreads evenly even when one chat or author holds many rows.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ def feed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poll_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scheduled polls, one row per request_id (logged copies dropped)."""
-    return read_table(spark, tables_dir, "poll_requests").dropDuplicates(["request_id"])
+    """Scheduled polls, one row per request_id (logged copies dropped).  The
+    parameter map is not read: map columns cannot be compared for copies, and
+    no job needs it."""
+    return read_table(spark, tables_dir, "poll_requests").select(
+        "request_id", "feed_id", "scheduled_at", "url"
+    ).distinct()
 
 
 def poll_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def post_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw post-stream chunks, one row per chunk_id (logged copies dropped).
 
     A chunk replayed after a reconnect has a new chunk_id and is kept."""
-    return read_table(spark, tables_dir, "post_chunks").dropDuplicates(["chunk_id"])
+    return read_table(spark, tables_dir, "post_chunks").distinct()
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +55,7 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chat_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bot updates, one row per update_id (logged copies dropped)."""
-    return read_table(spark, tables_dir, "chat_updates").dropDuplicates(["update_id"])
+    return read_table(spark, tables_dir, "chat_updates").distinct()
 
 
 def subscriber_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,4 +64,4 @@ def subscriber_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def send_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery attempts, one row per attempt_id (logged copies dropped)."""
-    return read_table(spark, tables_dir, "send_results").dropDuplicates(["attempt_id"])
+    return read_table(spark, tables_dir, "send_results").distinct()
