@@ -104,3 +104,15 @@ def append_hours(curated: DataFrame, root: str) -> None:
 
 def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
+
+
+def compact_store(spark: SparkSession, store: str, staging: str, schema: T.StructType, compact) -> None:
+    """Rewrite every hour of the store at ``store`` with ``compact(rows)``.
+
+    The compacted rows are first written to ``staging`` (a folder this call
+    owns), then each hour partition of the store is replaced from there by a
+    dynamic partition overwrite, so readers see either the old or the new
+    files of an hour and the store is never read and written by one job.
+    """
+    compact(read_store(spark, store, schema)).write.mode("errorifexists").parquet(staging)
+    write_hours(spark.read.schema(schema).parquet(staging), store)

@@ -251,3 +251,39 @@ def test_latency_quantiles(spark, sf001):
         assert abs(r["max_latency"] - max(vals)) < 1e-6
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             assert any(abs(r[col] - v) < 1e-6 for v in vals)
+
+
+def test_store_compaction_in_place_and_rerun(spark, sf0001, scratch):
+    from feedlake import schemas
+    from feedlake.operators.curate import curated_events_view
+    from feedlake.operators.digest import compact_pages
+    from feedlake.sources import lake, tables
+
+    store = os.path.join(scratch, "store")
+    lake.append_hours(tables.event_snapshots(spark, sf0001), store)
+    before = lake.read_store(spark, store, schemas.CURATED_EVENTS).count()
+    lake.compact_store(spark, store, os.path.join(scratch, "stage1"), schemas.CURATED_EVENTS, compact_pages)
+    after = _rows(curated_events_view(lake.read_store(spark, store, schemas.CURATED_EVENTS)))
+    assert after == _rows(ingest.compact_curated_events(spark, sf0001))
+    assert sum(after.values()) < before
+    # Compacting again changes nothing.
+    lake.compact_store(spark, store, os.path.join(scratch, "stage2"), schemas.CURATED_EVENTS, compact_pages)
+    assert _rows(curated_events_view(lake.read_store(spark, store, schemas.CURATED_EVENTS))) == after
+
+
+def test_raw_landing_round_trip(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from feedlake import schemas
+    from feedlake.sources import lake
+
+    raw = os.path.join(scratch, "raw")
+    report = ingest.ingest(ingest.classified_responses(spark, sf0001), raw)
+    landed = report.where("landed")
+    events = landed.where(F.col("endpoint") == "events").select("fetched_at").collect()
+    hour = events[0][0].replace(minute=0, second=0, microsecond=0)
+    got = lake.scan_json_hour(spark, raw, "EventCalAPI", "events", hour, schemas.EVENT_PAGE)
+    n_hour = sum(1 for r in events if r[0].replace(minute=0, second=0, microsecond=0) == hour)
+    assert got.count() == n_hour
+    missing = lake.scan_json_hour(spark, os.path.join(scratch, "nothing"), "EventCalAPI", "events", hour)
+    assert missing.count() == 0
