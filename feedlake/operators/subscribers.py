@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.ids import document_ids
 from feedlake.functions.text import is_permanent_failure, is_start_command
+from feedlake.session import checkpoint_root
 
 
 def subscriber_ids_by_file(files: DataFrame) -> DataFrame:
@@ -198,6 +199,10 @@ def subscriber_churn_daily(intervals: DataFrame) -> DataFrame:
         F.sum("c").cast("long").alias("closed"),
         F.sum("d").cast("long").alias("delta"),
     )
+    # One row per day: written once to the shared checkpoint folder, so the
+    # bounds below and the final table do not compute the intervals twice.
+    checkpoint_root(intervals.sparkSession)
+    per_day = per_day.checkpoint()
     touched = (F.col("opened") > 0) | (F.col("closed") > 0)
     bounds = per_day.agg(
         F.min(F.when(touched, F.col("day"))).alias("lo"),
@@ -233,6 +238,9 @@ def rank_ascending(ids: DataFrame, col: str = "subscriber_id", buckets: int = 64
     and ids are numbered within their range.  No single task sees all ids.
     """
     probs = [i / buckets for i in range(1, buckets)]
+    # The ids are used by two jobs (bounds, then numbering); write them once.
+    checkpoint_root(ids.sparkSession)
+    ids = ids.select(col).checkpoint()
     # A bounded summary (buckets - 1 values) is brought to the driver and used
     # as a literal; the ids themselves never leave the executors.
     cut = ids.agg(F.percentile_approx(col, probs, 10000).alias("b")).first()["b"] or []
