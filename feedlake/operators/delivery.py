@@ -78,24 +78,68 @@ def fanout_as_of(
     return joined.where(covered).drop("day", "salt", "valid_from", "valid_to")
 
 
-# A sender makes one delivery: it gets the outbox row as a dict and returns
-# (ok, error).  It may raise; the exception text is then the error.
-Sender = Callable[[dict], tuple[bool, str | None]]
+# A sender gets one subscriber's outbox rows in message order (a pandas
+# DataFrame) and returns a DataFrame with one row per input row: ``ok`` and
+# ``error``.  It must stop sending to the subscriber after a permanent
+# failure; rows after the first permanent failure are reported as skipped
+# whatever it returns for them.
+Sender = Callable[[pd.DataFrame], pd.DataFrame]
 
 SKIPPED = "skipped: subscriber removed after a permanent failure"
 
 
-def deliver_outbox(outbox: DataFrame, sender: Sender, extra_cols: tuple[str, ...] = ()) -> DataFrame:
+def _is_permanent(errors: pd.Series) -> pd.Series:
+    text = errors.fillna("").astype(str)
+    out = pd.Series(False, index=errors.index)
+    for marker in PERMANENT_MARKERS:
+        out |= text.str.contains(marker, regex=False)
+    return out
+
+
+def per_message(send_one: Callable[[dict], tuple[bool, str | None]]) -> Sender:
+    """Adapt a function making one delivery (row dict -> (ok, error), raising on
+    failure) into a sender that stops at a subscriber's first permanent failure."""
+
+    def send(rows: pd.DataFrame) -> pd.DataFrame:
+        oks, errors = [], []
+        stopped = False
+        for row in rows.to_dict("records"):
+            if stopped:
+                oks.append(False)
+                errors.append(SKIPPED)
+                continue
+            try:
+                ok, error = send_one(row)
+            except Exception as exc:
+                ok, error = False, str(exc)
+            oks.append(bool(ok))
+            errors.append(None if ok else error)
+            if not ok and error and any(m in error for m in PERMANENT_MARKERS):
+                stopped = True
+        return pd.DataFrame({"ok": oks, "error": errors})
+
+    return send
+
+
+def deliver_outbox(
+    outbox: DataFrame,
+    sender: Sender,
+    extra_cols: tuple[str, ...] = (),
+    content_cols: tuple[str, ...] = ("mode", "body", "filename"),
+) -> DataFrame:
     """Attempt every outbox row through ``sender`` and report each outcome.
 
     Rows are hash-partitioned by subscriber and ordered by message, so each
-    subscriber's deliveries go out in order from one task.  One failing
-    recipient never stops the others.  After a permanent failure the remaining
-    messages to that subscriber are not sent and are reported as skipped.
-    Delivery is at-least-once: a retried task may resend, with
+    subscriber's deliveries go out in order from one task, one run of rows
+    per call.  One failing recipient never stops the others.  After a
+    permanent failure the remaining messages to that subscriber (also in later
+    batches of the task) are not sent and are reported as skipped.  Delivery
+    is at-least-once: a retried task may resend, with
     ``(topic, partition, offset, subscriber_id)`` as the idempotency key.
+    ``content_cols`` are the message columns the sender needs; only those and
+    ``extra_cols`` travel with the coordinates through the shuffle.
     """
-    cols = [f.name for f in schemas.OUTBOX.fields] + list(extra_cols)
+    cols = ["topic", "partition", "offset", "subscriber_id", *content_cols, *extra_cols]
     ordered = outbox.select(*cols).repartition("subscriber_id").sortWithinPartitions(
         "subscriber_id", "topic", "partition", "offset"
     )
@@ -103,28 +147,32 @@ def deliver_outbox(outbox: DataFrame, sender: Sender, extra_cols: tuple[str, ...
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gone: set = set()
         for batch in batches:
-            oks, errors = [], []
-            for row in batch.to_dict("records"):
-                if row["subscriber_id"] in gone:
-                    oks.append(False)
-                    errors.append(SKIPPED)
+            if batch.empty:
+                continue
+            ok = pd.Series(False, index=batch.index)
+            err = pd.Series(SKIPPED, index=batch.index, dtype=object)
+            for sub, rows in batch.groupby("subscriber_id", sort=False):
+                if sub in gone:
                     continue
-                try:
-                    ok, error = sender(row)
-                except Exception as exc:
-                    ok, error = False, str(exc)
-                oks.append(bool(ok))
-                errors.append(None if ok else error)
-                if not ok and error and any(m in error for m in PERMANENT_MARKERS):
-                    gone.add(row["subscriber_id"])
+                res = sender(rows.reset_index(drop=True))
+                r_ok = res["ok"].fillna(False).astype(bool).to_numpy()
+                r_err = res["error"].where(~res["ok"].fillna(False).astype(bool), None)
+                perm = (~r_ok) & _is_permanent(r_err).to_numpy()
+                if perm.any():
+                    cut = int(perm.argmax()) + 1
+                    gone.add(sub)
+                else:
+                    cut = len(rows)
+                ok.loc[rows.index[:cut]] = r_ok[:cut]
+                err.loc[rows.index[:cut]] = r_err.to_numpy()[:cut]
             yield pd.DataFrame(
                 {
                     "topic": batch["topic"],
                     "partition": batch["partition"],
                     "offset": batch["offset"],
                     "subscriber_id": batch["subscriber_id"],
-                    "ok": oks,
-                    "error": errors,
+                    "ok": ok,
+                    "error": err.where(~ok, None),
                 }
             )
 

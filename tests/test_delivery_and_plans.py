@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from feedlake.operators.delivery import SKIPPED, deliver_outbox
+from feedlake.operators.delivery import SKIPPED, deliver_outbox, per_message
 from feedlake.plans import digest, ingest
 
 
@@ -24,7 +24,10 @@ def test_one_failure_never_stops_the_others(spark):
             raise TimeoutError("Request timeout")
         return True, None
 
-    got = {(r["offset"], r["subscriber_id"]): (r["ok"], r["error"]) for r in deliver_outbox(outbox, sender).collect()}
+    got = {
+        (r["offset"], r["subscriber_id"]): (r["ok"], r["error"])
+        for r in deliver_outbox(outbox, per_message(sender)).collect()
+    }
     assert all(got[(o, 11)] == (True, None) for o in (1, 2, 3))
     assert got[(1, 22)] == (False, "Forbidden: bot was blocked by the user")
     assert got[(2, 22)] == (False, SKIPPED) and got[(3, 22)] == (False, SKIPPED)
