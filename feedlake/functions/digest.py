@@ -25,25 +25,19 @@ _ISO_DATE_TIME = (
 )
 
 
+_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
+
+
 def iso_instant(text: Column) -> Column:
     """Parse an ISO-8601 date or date-time to a timestamp; null when unreadable.
 
-    A missing zone means UTC, a date alone means its midnight in UTC.  Anything
-    else ('soon', '', month 13, 'Q3 2025') gives null instead of an error.
+    A missing zone means the session time zone (UTC in feedlake jobs), a date
+    alone means its midnight.  Anything else ('soon', '', month 13,
+    'Q3 2025', '2025', '2025-3-4') gives null instead of an error: the pattern
+    admits only ISO forms, and Spark's cast then checks the calendar.
     """
-    m = F.regexp_extract
-    date = m(text, _ISO_DATE_TIME, 1)
-    hm = m(text, _ISO_DATE_TIME, 3)
-    secs = m(text, _ISO_DATE_TIME, 4)
-    zone = m(text, _ISO_DATE_TIME, 6)
-    canonical = F.concat(
-        date,
-        F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.when(secs == "", F.lit(":00")).otherwise(secs),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(text.rlike(_ISO_DATE_TIME), canonical.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(text, _NO_SECONDS, "$1:00$2")
+    return F.when(text.rlike(_ISO_DATE_TIME), with_seconds.try_cast("timestamp"))
 
 
 def event_date(date_event: Column) -> Column:
