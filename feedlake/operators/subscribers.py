@@ -131,6 +131,10 @@ def subscriber_intervals(changes: DataFrame) -> DataFrame:
     c = changes.select("subscriber_id", "ts", "seq", "active").withColumn(
         "bucket", F.date_trunc("hour", "ts")
     )
+    # The change log feeds two branches below; write it once to the shared
+    # checkpoint folder so its sources are read once and its lineage is cut.
+    checkpoint_root(changes.sparkSession)
+    c = c.checkpoint()
     summary = c.groupBy("subscriber_id", "bucket").agg(
         F.max(F.struct(*order)).getField("active").alias("last_active")
     )
