@@ -14,9 +14,22 @@ from pyspark.sql import functions as F
 from feedlake.functions.json import json_text
 
 
-def drop_fields(df: DataFrame, *names: str) -> DataFrame:
-    """Drop top-level columns; names that are absent are ignored."""
-    return df.drop(*[n for n in names if n in df.columns])
+def drop_fields(df: DataFrame, *paths: str) -> DataFrame:
+    """Drop top-level columns (``"source"``) or fields of the elements of an
+    array of structs (``"body.source"``); paths that are absent are ignored."""
+    top = [p for p in paths if "." not in p and p in df.columns]
+    out = df.drop(*top)
+    for path in paths:
+        if "." not in path:
+            continue
+        col, field = path.split(".", 1)
+        if col not in out.columns:
+            continue
+        elem = out.schema[col].dataType
+        if not hasattr(elem, "elementType") or field not in getattr(elem.elementType, "names", []):
+            continue
+        out = out.withColumn(col, F.transform(col, lambda e: e.dropFields(field)))
+    return out
 
 
 def stamp_processed_time(df: DataFrame, now: _dt.datetime | None = None) -> DataFrame:

@@ -65,6 +65,13 @@ def render_digest(projected: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     ).withColumn("value", digest_message(F.col("timestamp"), F.col("summary")))
 
 
+def preview(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """A few rows for inspection: any ``n`` rows (the limit is pushed into the
+    scan), or the first ``n`` in ``order_by`` order for a repeatable sample
+    (a top-k, merged from per-task candidates)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
 def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep one row per key (partial aggregation, then one shuffle on the key)."""
     return df.dropDuplicates(keys)

@@ -52,6 +52,11 @@ def register_subscribers(stored: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def subscribers_union(subs: DataFrame, added: DataFrame) -> DataFrame:
+    """Add ids to a set, idempotently (adding an id twice changes nothing)."""
+    return subs.select("subscriber_id").unionByName(added.select("subscriber_id")).distinct()
+
+
 def new_subscribers(stored: DataFrame, starts: DataFrame) -> DataFrame:
     """Senders of a start command who are not stored yet, with their first start
     and number of start commands."""

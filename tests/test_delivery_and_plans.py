@@ -51,3 +51,45 @@ def test_hourly_curation_pushes_the_hour_into_the_scan(spark, sf001):
     )
     plan = _plan(classified)
     assert "PushedFilters: [IsNotNull(fetched_at), GreaterThanOrEqual(fetched_at" in plan
+
+
+def test_api_fetch_with_a_stub_transport(spark):
+    from feedlake.operators.fetch import api_fetch, split_fetch_errors
+
+    # Made-up requests and a made-up transport, for the test only.
+    reqs = spark.createDataFrame(
+        [(i, "A", "x/y", f"https://example.invalid/{i}", {"page": "1"}) for i in range(40)],
+        "request_id long, api string, endpoint string, url string, params map<string,string>",
+    )
+
+    def make_transport():
+        def fetch(url, params, headers, timeout):
+            i = int(url.rsplit("/", 1)[1])
+            if i % 10 == 0:
+                return 500, "server error"
+            if i % 10 == 1:
+                return 200, "<html>busy</html>"
+            if i % 10 == 2:
+                raise TimeoutError("read timed out")
+            return 200, '{\n  "id": %d\n}' % i
+        return fetch
+
+    responses = api_fetch(reqs, make_transport).cache()
+    ok, failed = split_fetch_errors(responses)
+    assert ok.count() == 28 and failed.count() == 12
+    assert {r["payload"] for r in ok.collect()} == {'{"id":%d}' % i for i in range(40) if i % 10 > 2}
+    kinds = {r["request_id"] % 10: (r["status"], r["error"] is not None) for r in failed.collect()}
+    assert kinds[0] == (500, True) and kinds[1] == (200, True) and kinds[2] == (None, True)
+    responses.unpersist()
+
+
+def test_drop_fields_top_level_and_nested(spark):
+    from feedlake.operators.curate import drop_fields
+
+    df = spark.createDataFrame(
+        [("poll-0", [(1, "item-1")])], "source string, body array<struct<id:long,source:string>>"
+    )
+    assert drop_fields(df, "source").columns == ["body"]
+    nested = drop_fields(df, "body.source", "missing", "body.nothing")
+    assert nested.schema["body"].dataType.elementType.names == ["id"]
+    assert drop_fields(df.drop("source"), "source").columns == ["body"]
