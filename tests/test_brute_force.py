@@ -15,7 +15,7 @@ import brute
 import oracle
 from feedlake.plans import ingest, notify, subscribers
 
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
 
 def _rows(df):
@@ -169,10 +169,12 @@ def test_notify_fanout_law(spark, sf0001):
     assert _rows(outbox) == want
 
 
-def test_fanout_as_of_matches_loop(spark, sf0001):
-    intervals = subscribers.subscriber_intervals(spark, sf0001).collect()
-    routed = {(r[0], r[1], r[2]): r for r in notify.size_routing(spark, sf0001).collect()}
-    recs = brute.table(sf0001, "topic_records")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_fanout_as_of_matches_loop(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    intervals = subscribers.subscriber_intervals(spark, d).collect()
+    routed = {(r[0], r[1], r[2]): r for r in notify.size_routing(spark, d).collect()}
+    recs = brute.table(d, "topic_records")
     want = Counter()
     for rec in recs:
         key = (rec["topic"], rec["partition"], rec["offset"])
@@ -183,7 +185,7 @@ def test_fanout_as_of_matches_loop(spark, sf0001):
             if iv["valid_from"] <= ts and (iv["valid_to"] is None or ts < iv["valid_to"]):
                 r = routed[key]
                 want[oracle.norm((*key, iv["subscriber_id"], r[3], r[4], r[5]))] += 1
-    assert _rows(notify.fanout_as_of(spark, sf0001)) == want
+    assert _rows(notify.fanout_as_of(spark, d)) == want
 
 
 def test_approximate_counts_within_five_percent(spark, sf001):
