@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import feeds, schemas
+from feedlake.functions.keys import landing_key
 from feedlake.operators import curate as cur
 from feedlake.operators import digest as dig
 from feedlake.operators import responses as resp
@@ -172,3 +173,37 @@ def compact_curated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     compacted = dig.compact_pages(tables.event_snapshots(spark, tables_dir))
     lake.write_hours(compacted, store)
     return cur.curated_events_view(lake.read_store(spark, store, schemas.CURATED_EVENTS))
+
+
+def fetch_and_land(
+    spark: SparkSession,
+    requests: DataFrame,
+    make_transport,
+    root: str,
+    headers: dict[str, str] | None = None,
+) -> DataFrame:
+    """Fetch every request with a live transport, then land the successes.
+
+    The fetched responses are written once to ``<root>/responses`` before
+    anything branches on them: a rerun task could fetch again and get another
+    answer, and both the landing and the report must see the same fetch.
+    Successes are landed under ``<root>/raw``; the report keeps every fetch.
+    """
+    from feedlake.operators.fetch import api_fetch, split_fetch_errors
+
+    responses_root = f"{root}/responses"
+    api_fetch(requests, make_transport, headers).write.mode("errorifexists").parquet(responses_root)
+    fetched = spark.read.parquet(responses_root)
+    ok, _failed = split_fetch_errors(fetched)
+    lake.land_raw_json(ok.select("api", "endpoint", "fetched_at", "payload"), f"{root}/raw")
+    return fetched.select(
+        "request_id",
+        "api",
+        "endpoint",
+        "fetched_at",
+        "status",
+        F.col("error").isNull().alias("landed"),
+        "error",
+        F.when(F.col("error").isNull(), landing_key(F.col("api"), F.col("endpoint"), F.col("fetched_at")))
+        .alias("landing_key"),
+    )

@@ -93,3 +93,57 @@ def test_drop_fields_top_level_and_nested(spark):
     nested = drop_fields(df, "body.source", "missing", "body.nothing")
     assert nested.schema["body"].dataType.elementType.names == ["id"]
     assert drop_fields(df.drop("source"), "source").columns == ["body"]
+
+
+def test_fetch_and_land_round_trip(spark, scratch):
+    import os
+
+    from feedlake import schemas
+    from feedlake.plans.ingest import fetch_and_land
+    from feedlake.sources import lake
+
+    # Made-up requests and transport, for the test only.
+    reqs = spark.createDataFrame(
+        [(i, "EventCalAPI", "events", f"https://example.invalid/{i}", {"max": "16"}) for i in range(12)],
+        "request_id long, api string, endpoint string, url string, params map<string,string>",
+    )
+
+    def make_transport():
+        def fetch(url, params, headers, timeout):
+            i = int(url.rsplit("/", 1)[1])
+            if i % 4 == 0:
+                return 502, "bad gateway"
+            return 200, '{"body": [{"id": %d, "title": {"en": "T%d"}}], "source": "edge-01"}' % (i, i)
+        return fetch
+
+    report = fetch_and_land(spark, reqs, make_transport, os.path.join(scratch, "lake"))
+    rows = report.collect()
+    assert len(rows) == 12 and sum(r["landed"] for r in rows) == 9
+    landed = lake.scan_json_hour(spark, os.path.join(scratch, "lake", "raw"), "EventCalAPI", "events", None, schemas.EVENT_PAGE)
+    assert sorted(r["body"][0]["id"] for r in landed.collect()) == [i for i in range(12) if i % 4]
+
+
+def test_file_topic_round_trip_and_snapshots(spark, scratch):
+    import os
+
+    from pyspark.sql import types as T
+
+    from feedlake.sources import snapshots
+    from feedlake.sources.topics import topic_publish, topic_scan
+
+    root = os.path.join(scratch, "topics")
+    vals = spark.createDataFrame([("a",), ("b",)], "value string")
+    topic_publish(vals, "event-digests", root)
+    topic_publish(spark.createDataFrame([("p",)], "value string"), "post-stream", root)
+    got = topic_scan(spark, ["event-digests"], root, streaming=False)
+    assert sorted(bytes(r["value"]).decode() for r in got.collect()) == ["a", "b"]
+
+    snap = os.path.join(scratch, "snaps")
+    schema = T.StructType([T.StructField("subscriber_id", T.LongType())])
+    assert snapshots.read_latest(spark, snap, schema).count() == 0
+    snapshots.write_snapshot(spark.createDataFrame([(1,), (2,)], schema), snap)
+    v2 = snapshots.write_snapshot(spark.createDataFrame([(3,)], schema), snap)
+    assert v2 == 2
+    # A version without its completion marker is never read.
+    os.makedirs(os.path.join(snap, "version=3"))
+    assert [r[0] for r in snapshots.read_latest(spark, snap, schema).collect()] == [3]
