@@ -54,13 +54,25 @@ def publish_digests(
     return start(out, handle, checkpoint, available_now)
 
 
-def publish_posts(chunks: DataFrame, topic_root: str, checkpoint: str, available_now: bool = True):
+def publish_posts(
+    chunks: DataFrame,
+    topic_root: str,
+    checkpoint: str,
+    horizon: str | None = None,
+    available_now: bool = True,
+):
     """Parse the raw post stream and publish each distinct post once (its text as
-    the record value, id and author kept alongside)."""
+    the record value, id and author kept alongside).
+
+    With ``horizon`` (e.g. "1 day") the published-id state keeps only posts
+    received within that time of the newest chunk, so it stays bounded; a
+    replay arriving later than the horizon would be published again."""
     lines = post_ops.parse_post_lines(chunks)
-    distinct = lines.dropDuplicates(["post_id"]).select(
-        "post_id", "author_id", "text", F.col("text").alias("value")
-    )
+    if horizon:
+        lines = lines.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["post_id"])
+    else:
+        lines = lines.dropDuplicates(["post_id"])
+    distinct = lines.select("post_id", "author_id", "text", F.col("text").alias("value"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(_records(batch, feeds.POST_TOPIC), f"{topic_root}/topic={feeds.POST_TOPIC}", batch_id)
