@@ -90,7 +90,10 @@ def _pretty_one(text):
 
 @F.pandas_udf(T.StringType())
 def _pretty_json(texts: pd.Series) -> pd.Series:
-    return texts.map(_pretty_one, na_action="ignore")
+    # Republished messages repeat many times; format each distinct text once
+    # per batch.
+    formatted = {t: _pretty_one(t) for t in texts.dropna().unique()}
+    return texts.map(formatted, na_action="ignore")
 
 
 def json_pretty(text: Column) -> Column:
