@@ -92,8 +92,16 @@ def _pretty_one(text):
 def _pretty_json(texts: pd.Series) -> pd.Series:
     # Republished messages repeat many times; format each distinct text once
     # per batch.
-    formatted = {t: _pretty_one(t) for t in texts.dropna().unique()}
-    return texts.map(formatted, na_action="ignore")
+    formatted: dict[str, str] = {}
+    out = []
+    for t in texts:
+        if not isinstance(t, str):
+            out.append(None)
+            continue
+        if t not in formatted:
+            formatted[t] = _pretty_one(t)
+        out.append(formatted[t])
+    return pd.Series(out, index=texts.index, dtype=object)
 
 
 def json_pretty(text: Column) -> Column:
