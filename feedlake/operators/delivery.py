@@ -23,8 +23,15 @@ from feedlake.functions.text import is_permanent_failure
 from feedlake.session import shuffle_partitions
 
 
-def _buckets(df: DataFrame, buckets: int | None) -> int:
-    return max(1, buckets or shuffle_partitions(df.sparkSession))
+# Salts of the as-of replay: enough to split one busy day over many tasks.
+AS_OF_SALTS = 16
+
+
+def _buckets(df: DataFrame, buckets: int | None, limit: int | None = None) -> int:
+    if buckets:
+        return max(1, buckets)
+    b = shuffle_partitions(df.sparkSession)
+    return max(1, min(b, limit) if limit is not None else b)
 
 
 def fanout(
@@ -36,7 +43,8 @@ def fanout(
     message, not once per delivery.  ``on`` names extra columns both sides
     must share (e.g. the micro-batch a message and a subscriber set belong to).
     """
-    b = _buckets(messages, buckets)
+    # More buckets than subscribers would only copy messages for nothing.
+    b = _buckets(messages, buckets, None if buckets else subs.count())
     s = subs.select(*on, "subscriber_id", F.pmod(F.xxhash64("subscriber_id"), F.lit(b)).alias("bucket"))
     m = messages.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(b - 1))))
     return m.join(s, [*on, "bucket"]).drop("bucket")
@@ -53,7 +61,7 @@ def fanout_as_of(
     a message under its own day and every salt; subscribers are spread over
     the salts by hash, so a busy day is split across ``salts`` partitions.
     """
-    s = _buckets(messages, salts)
+    s = _buckets(messages, salts, AS_OF_SALTS)
     # The messages' first and last day: two scalars, used as literals.
     lo_day, hi_day = messages.agg(F.min(F.to_date(ts)), F.max(F.to_date(ts))).first()
     if lo_day is None:
