@@ -47,7 +47,7 @@ _CONSTANTS = {
 }
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     out = {}
     for name, fname in _FILES.items():
         with open(os.path.join(_SQL_DIR, fname), encoding="utf-8") as f:
