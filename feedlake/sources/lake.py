@@ -27,12 +27,16 @@ def one_line(payload) -> "F.Column":
     return F.regexp_replace(payload, "[\r\n]", " ")
 
 
-def land_raw_json(landed: DataFrame, root: str, mode: str = "append") -> None:
+def land_raw_json(landed: DataFrame, root: str, mode: str = "append", batch_id: int | None = None) -> None:
     """Write each landed payload as one JSON line under its feed and fetch hour.
 
     ``landed`` needs api, endpoint, fetched_at and payload.  Spark names the
-    files, so responses fetched in the same second never collide.
+    files, so responses fetched in the same second never collide.  With
+    ``batch_id`` the lines go under an extra ``batch=<id>`` folder inside the
+    hour, written with dynamic partition overwrite, so writing the same batch
+    again replaces it instead of adding to it.
     """
+    parts = list(RAW_PARTITIONS)
     out = landed.select(
         "api",
         "endpoint",
@@ -40,9 +44,17 @@ def land_raw_json(landed: DataFrame, root: str, mode: str = "append") -> None:
         F.hour("fetched_at").alias("hr"),
         one_line(F.col("payload")).alias("value"),
     )
+    writer_mode = mode
+    if batch_id is not None:
+        out = out.withColumn("batch", F.lit(batch_id).cast("long"))
+        parts.append("batch")
+        writer_mode = "overwrite"
     # Rebalance on the partition columns: each task writes few hour folders,
     # and adaptive execution splits a hot hour across tasks.
-    out.hint("rebalance", *RAW_PARTITIONS).write.mode(mode).partitionBy(*RAW_PARTITIONS).text(root)
+    writer = out.hint("rebalance", *RAW_PARTITIONS).write.mode(writer_mode)
+    if batch_id is not None:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*parts).text(root)
 
 
 def scan_json_hour(

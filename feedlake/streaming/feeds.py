@@ -17,7 +17,7 @@ from feedlake.functions.json import json_text
 from feedlake.operators import curate as cur
 from feedlake.operators import responses as resp
 from feedlake.sources import lake
-from feedlake.streaming.common import read_batches, run_until_done, start, write_batch
+from feedlake.streaming.common import read_batches, start, write_batch
 
 
 def land_responses(
@@ -36,20 +36,8 @@ def land_responses(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            landed = batch.where(F.col("landed")).select(
-                "api",
-                "endpoint",
-                F.to_date("fetched_at").alias("dt"),
-                F.hour("fetched_at").alias("hr"),
-                lake.one_line(F.col("payload")).alias("value"),
-            )
-            (
-                landed.withColumn("batch", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*lake.RAW_PARTITIONS, "batch")
-                .text(raw_root)
-            )
+            landed = batch.where(F.col("landed")).select("api", "endpoint", "fetched_at", "payload")
+            lake.land_raw_json(landed, raw_root, batch_id=batch_id)
             write_batch(resp.landing_report(batch), report_root, batch_id)
         finally:
             batch.unpersist()
@@ -104,10 +92,6 @@ def curate_stream(
     return start(classified, handle, checkpoint, available_now)
 
 
-def run(query) -> None:
-    run_until_done(query)
-
-
 def read_curated(spark: SparkSession, store: str, kind: str = feeds.KIND_EVENTS) -> DataFrame:
     schema = schemas.CURATED_EVENTS if kind == feeds.KIND_EVENTS else schemas.CURATED_NEWS
     return read_batches(spark, store, schema).drop("batch")
