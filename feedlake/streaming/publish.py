@@ -17,9 +17,19 @@ from pyspark.sql import functions as F
 from feedlake import feeds
 from feedlake.operators import digest as dig
 from feedlake.operators import posts as post_ops
+from feedlake.sources.topics import topic_publish
 from feedlake.streaming.common import start, write_batch
 
 
+def _publish(batch: DataFrame, topic: str, topic_root: str, batch_id: int, kafka_options) -> None:
+    """Write one micro-batch's records to a Kafka topic (at-least-once: a rerun
+    batch may repeat records) or to the file-backed topic (exactly once)."""
+    if kafka_options:
+        topic_publish(batch.select("value"), topic, transport="kafka", kafka_options=kafka_options)
+    else:
+        write_batch(_records(batch, topic), f"{topic_root}/topic={topic}", batch_id)
+
+
 def _records(values: DataFrame, topic: str) -> DataFrame:
     return values.select(
         F.lit(topic).alias("topic"),
@@ -36,6 +46,7 @@ def publish_digests(
     horizon: str | None = None,
     arrival_col: str = "processed_time",
     available_now: bool = True,
+    kafka_options: dict[str, str] | None = None,
 ):
     """Publish each distinct digest message of the curated stream once, as a
     keyless record under ``<topic_root>/topic=event-digests/``."""
@@ -49,7 +60,7 @@ def publish_digests(
     out = distinct.select("value")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_records(batch, feeds.DIGEST_TOPIC), f"{topic_root}/topic={feeds.DIGEST_TOPIC}", batch_id)
+        _publish(batch, feeds.DIGEST_TOPIC, topic_root, batch_id, kafka_options)
 
     return start(out, handle, checkpoint, available_now)
 
@@ -60,6 +71,7 @@ def publish_posts(
     checkpoint: str,
     horizon: str | None = None,
     available_now: bool = True,
+    kafka_options: dict[str, str] | None = None,
 ):
     """Parse the raw post stream and publish each distinct post once (its text as
     the record value, id and author kept alongside).
@@ -75,6 +87,6 @@ def publish_posts(
     distinct = lines.select("post_id", "author_id", "text", F.col("text").alias("value"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_records(batch, feeds.POST_TOPIC), f"{topic_root}/topic={feeds.POST_TOPIC}", batch_id)
+        _publish(batch, feeds.POST_TOPIC, topic_root, batch_id, kafka_options)
 
     return start(distinct, handle, checkpoint, available_now)
