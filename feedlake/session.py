@@ -29,6 +29,12 @@ def builder(app_name: str = "feedlake", master: str | None = None) -> SparkSessi
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.variant.allowDuplicateKeys", "true")
+        # Publish-once streams keep one state key per distinct message; RocksDB
+        # keeps that state on local disk instead of the executor heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
     )
 
