@@ -35,6 +35,7 @@ def builder(app_name: str = "feedlake", master: str | None = None) -> SparkSessi
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
 
