@@ -44,12 +44,14 @@ def digest_unpublished(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digest messages not yet on the digest topic, so each is published once.
 
     The comparison is exact on the decoded bytes; records that are not valid
-    UTF-8 match nothing.  One anti-join, shuffled on the message text.
+    UTF-8 match nothing.  The topic republishes the same messages many times,
+    so its texts are made distinct first (combined map-side) and no single
+    message can swamp a partition of the anti-join, shuffled on the text.
     """
     configure(spark)
     digests = event_digest(spark, tables_dir)
     published = topic_ops.decoded_topic_texts(tables.topic_records(spark, tables_dir), feeds.DIGEST_TOPIC)
-    return digests.join(published.select(F.col("text").alias("value")), "value", "left_anti")
+    return digests.join(published.select(F.col("text").alias("value")).distinct(), "value", "left_anti")
 
 
 def event_items(spark: SparkSession, tables_dir: str) -> DataFrame:
