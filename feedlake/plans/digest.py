@@ -72,3 +72,23 @@ def event_field_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curate_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return ops.curate_amplification(tables.event_snapshots(spark, tables_dir))
+
+
+def digest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per digest message both curated and published: when its first page was
+    curated, when it first appeared on the digest topic, and the seconds in
+    between (negative when the topic holds it from before the store's copy).
+
+    Both sides are aggregated per message (map-side combined) before the join,
+    so a message republished many times is one row on each side.
+    """
+    configure(spark)
+    curated = ops.event_items(tables.event_snapshots(spark, tables_dir)).groupBy("value").agg(
+        F.min("processed_time").alias("first_curated_at")
+    )
+    published = topic_ops.republish_counts(tables.topic_records(spark, tables_dir)).select(
+        "value", F.col("first_timestamp").alias("first_published_at")
+    )
+    joined = curated.join(published, "value")
+    seconds = (F.unix_micros("first_published_at") - F.unix_micros("first_curated_at")) / F.lit(1e6)
+    return joined.select("value", "first_curated_at", "first_published_at", seconds.alias("latency_seconds"))

@@ -289,3 +289,19 @@ def test_raw_landing_round_trip(spark, sf0001, scratch):
     assert got.count() == n_hour
     missing = lake.scan_json_hour(spark, os.path.join(scratch, "nothing"), "EventCalAPI", "events", hour)
     assert missing.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.1"])
+def test_digest_latency_composes_items_and_topic(spark, data_root, folder):
+    from feedlake.plans import digest
+
+    d = os.path.join(data_root, folder)
+    first_cur = {}
+    for r in digest.event_items(spark, d).select("value", "processed_time").collect():
+        first_cur[r[0]] = min(first_cur.get(r[0], r[1]), r[1])
+    first_pub = {r[0]: r[1] for r in notify.digest_republish_counts(spark, d).select("value", "first_timestamp").collect()}
+    want = Counter(
+        oracle.norm((v, first_cur[v], first_pub[v], (first_pub[v] - first_cur[v]).total_seconds()))
+        for v in set(first_cur) & set(first_pub)
+    )
+    assert want and _rows(digest.digest_latency(spark, d)) == want
