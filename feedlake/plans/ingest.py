@@ -207,3 +207,37 @@ def fetch_and_land(
         F.when(F.col("error").isNull(), landing_key(F.col("api"), F.col("endpoint"), F.col("fetched_at")))
         .alias("landing_key"),
     )
+
+
+def curate_landed_hour(
+    spark: SparkSession,
+    raw_root: str,
+    store: str,
+    api: str,
+    endpoints: tuple[str, ...],
+    now: _dt.datetime,
+    kind: str = feeds.KIND_EVENTS,
+) -> DataFrame:
+    """Curate one fetch hour straight from the landed raw JSON lake.
+
+    Reads only the hour of ``now`` minus two minutes for the feed's endpoint
+    labels (partition filters on api, endpoint, dt and hr), with the declared
+    page schema; drops the serving node (events only), keeps one row per
+    distinct page, stamps ``now`` and replaces that hour in ``store``.  A
+    missing hour writes nothing and returns no rows.
+    """
+    configure(spark)
+    start, _end = resp.lookback_hour(now)
+    events = kind == feeds.KIND_EVENTS
+    schema = schemas.EVENT_PAGE if events else schemas.NEWS_PAGE
+    pages = None
+    for endpoint in endpoints:
+        part = lake.scan_json_hour(spark, raw_root, api, endpoint, start, schema)
+        pages = part if pages is None else pages.unionByName(part)
+    content = ["body", "paging"] if events else ["source", "count", "articles"]
+    pages = cur.drop_fields(pages, "source") if events else pages
+    distinct = cur.dedup_rows(pages.select("dt", "hr", *content), ["dt", "hr", *content])
+    curated = cur.stamp_processed_time(distinct, now).select(*content, "processed_time", "dt", "hr")
+    lake.write_hours(curated, store)
+    stored = lake.read_store(spark, store, schemas.CURATED_EVENTS if events else schemas.CURATED_NEWS)
+    return _hour_rows(stored, start)

@@ -305,3 +305,33 @@ def test_digest_latency_composes_items_and_topic(spark, data_root, folder):
         for v in set(first_cur) & set(first_pub)
     )
     assert want and _rows(digest.digest_latency(spark, d)) == want
+
+
+def test_land_then_curate_hour_round_trip(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from feedlake.operators.curate import curated_events_view
+
+    raw = os.path.join(scratch, "raw")
+    report = ingest.ingest(ingest.classified_responses(spark, sf0001), raw)
+    hours = (
+        report.where(F.col("landed") & (F.col("endpoint") == "events"))
+        .groupBy(F.date_trunc("hour", "fetched_at").alias("h"))
+        .count()
+        .orderBy(F.desc("count"), "h")
+        .first()
+    )
+    now = hours["h"] + datetime.timedelta(hours=1, minutes=1)
+    store = os.path.join(scratch, "store")
+    from_raw = ingest.curate_landed_hour(spark, raw, store, "EventCalAPI", ("events",), now)
+    got = _rows(curated_events_view(from_raw))
+    from_table = ingest.curate_events(
+        spark,
+        ingest.classified_responses(spark, sf0001, ingest.resp.lookback_hour(now)),
+        os.path.join(scratch, "store2"),
+        now,
+    )
+    assert got and got == _rows(curated_events_view(from_table).where(F.col("hr") == hours["h"].hour))
+    # Curating the hour again replaces it: no page twice.
+    again = ingest.curate_landed_hour(spark, raw, store, "EventCalAPI", ("events",), now)
+    assert _rows(curated_events_view(again)) == got
