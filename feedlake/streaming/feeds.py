@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake import feeds, schemas
 from feedlake.functions.json import json_text
@@ -62,36 +63,84 @@ def curate_stream(
     dt, hr, batch), one row per distinct page per fetch hour over the stream's
     life.  ``processed_time`` is the batch's run time."""
     classified = resp.classify(resp.with_feed(responses, requests, catalog))
-    if kind == feeds.KIND_EVENTS:
-        content = ("body", "paging")
-        schema = schemas.CURATED_EVENTS
-    else:
-        content = ("source", "count", "articles")
-        schema = schemas.CURATED_NEWS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         landed = resp.landed_of_kind(batch, kind)
         if kind == feeds.KIND_EVENTS:
             curated = cur.curate_event_pages(resp.parse_event_pages(landed))
         else:
             curated = cur.curate_news_pages(resp.parse_news_pages(landed))
-        curated = curated.withColumn("page_key", _page_key(*content)).persist()
-        try:
-            stored = read_batches(spark, store, schema).where(F.col("batch") != batch_id)
-            touched = curated.select("dt", "hr").distinct()
-            existing = (
-                stored.join(touched, ["dt", "hr"], "left_semi")
-                .select("dt", "hr", _page_key(*content).alias("page_key"))
-            )
-            fresh = curated.join(existing, ["dt", "hr", "page_key"], "left_anti").drop("page_key")
-            write_batch(fresh.select(*[f.name for f in schema.fields]), store, batch_id, ("dt", "hr"))
-        finally:
-            curated.unpersist()
+        store_new_pages(curated, store, batch_id, kind)
 
     return start(classified, handle, checkpoint, available_now)
 
 
+def store_new_pages(curated: DataFrame, store: str, batch_id: int, kind: str = feeds.KIND_EVENTS) -> None:
+    """Write the pages of one micro-batch that ``store`` does not hold yet for
+    their hour, under ``batch=<batch_id>``.  Only the hours the batch touches
+    are read from the store, and a rerun of the batch ignores its own earlier
+    output, so each page is stored once per hour."""
+    spark = curated.sparkSession
+    content, schema = _content(kind)
+    curated = curated.withColumn("page_key", _page_key(*content)).persist()
+    try:
+        stored = read_batches(spark, store, schema).where(F.col("batch") != batch_id)
+        touched = curated.select("dt", "hr").distinct()
+        existing = stored.join(touched, ["dt", "hr"], "left_semi").select(
+            "dt", "hr", _page_key(*content).alias("page_key")
+        )
+        fresh = curated.join(existing, ["dt", "hr", "page_key"], "left_anti").drop("page_key")
+        write_batch(fresh.select(*[f.name for f in schema.fields]), store, batch_id, ("dt", "hr"))
+    finally:
+        curated.unpersist()
+
+
+def _content(kind: str):
+    if kind == feeds.KIND_EVENTS:
+        return ("body", "paging"), schemas.CURATED_EVENTS
+    return ("source", "count", "articles"), schemas.CURATED_NEWS
+
+
+def curate_raw_stream(
+    spark: SparkSession,
+    raw_root: str,
+    api: str,
+    endpoints: tuple[str, ...],
+    store: str,
+    checkpoint: str,
+    kind: str = feeds.KIND_EVENTS,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+):
+    """Keep curating the landed raw JSON lake itself: a file stream over
+    ``raw_root`` (partition folders api/endpoint/dt/hr) read with the declared
+    page schema, filtered to the feed, each micro-batch's distinct pages
+    added to their fetch hour in ``store``."""
+    page = schemas.EVENT_PAGE if kind == feeds.KIND_EVENTS else schemas.NEWS_PAGE
+    schema = T.StructType(
+        list(page.fields)
+        + [
+            T.StructField("api", T.StringType()),
+            T.StructField("endpoint", T.StringType()),
+            T.StructField("dt", T.DateType()),
+            T.StructField("hr", T.IntegerType()),
+        ]
+    )
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    pages = reader.json(raw_root).where((F.col("api") == api) & F.col("endpoint").isin(*endpoints))
+    content, _schema = _content(kind)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = cur.drop_fields(batch, "source") if kind == feeds.KIND_EVENTS else batch
+        distinct = cur.dedup_rows(rows.select("dt", "hr", *content), ["dt", "hr", *content])
+        curated = cur.stamp_processed_time(distinct).select(*content, "processed_time", "dt", "hr")
+        store_new_pages(curated, store, batch_id, kind)
+
+    return start(pages, handle, checkpoint, available_now)
+
+
 def read_curated(spark: SparkSession, store: str, kind: str = feeds.KIND_EVENTS) -> DataFrame:
     schema = schemas.CURATED_EVENTS if kind == feeds.KIND_EVENTS else schemas.CURATED_NEWS
     return read_batches(spark, store, schema).drop("batch")
