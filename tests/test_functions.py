@@ -192,3 +192,21 @@ def test_lookback_hour():
     assert lookback_hour(dt.datetime(2025, 1, 1, 0, 2, 0))[0] == dt.datetime(2025, 1, 1, 0)
     start, end = lookback_hour(dt.datetime(2025, 3, 10, 12, 1, 30))
     assert (start, end) == (dt.datetime(2025, 3, 10, 11), dt.datetime(2025, 3, 10, 12))
+
+
+_JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=8),
+    lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.text(max_size=5), inner, max_size=4),
+    max_leaves=12,
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(_JSON_VALUES, min_size=1, max_size=8))
+def test_json_pretty_udf_matches_stdlib(spark, values):
+    from feedlake.functions.json import json_pretty
+
+    texts = [json.dumps(v, ensure_ascii=False) for v in values] + ["{not json"]
+    got = one_col(spark, texts, "string", json_pretty)
+    want = [json.dumps(v, ensure_ascii=False, indent=2) for v in values] + ["{not json"]
+    assert got == want
