@@ -25,12 +25,17 @@ _JSON_WS_THEN_BRACKET = r"^[ \t\n\r]*\["
 def is_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one strict JSON value (RFC 8259), else false.
 
-    NaN, Infinity, single quotes, trailing commas and trailing text are
-    rejected; duplicate object keys are allowed, as the RFC allows them.
+    NaN, Infinity, single quotes, trailing commas, trailing text and raw
+    control characters inside strings are rejected; duplicate object keys are
+    allowed, as the RFC allows them (with the session setting ``configure``
+    makes).  The array-length parser tolerates raw control characters in
+    strings, so texts holding any control character are also read by the
+    strict JSON reader; compact texts skip that second parse.
     """
     one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(one & two, F.lit(False))
+    strict = ~text.rlike(r"[\x00-\x1f]") | F.from_json(text, "variant").isNotNull()
+    return F.coalesce(one & two & strict, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

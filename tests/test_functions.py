@@ -210,3 +210,28 @@ def test_json_pretty_udf_matches_stdlib(spark, values):
     got = one_col(spark, texts, "string", json_pretty)
     want = [json.dumps(v, ensure_ascii=False, indent=2) for v in values] + ["{not json"]
     assert got == want
+
+
+def _python_strict(text):
+    def reject(c):
+        raise ValueError(c)
+
+    try:
+        json.loads(text, parse_constant=reject)
+        return True
+    except (ValueError, RecursionError):
+        return False
+
+
+_JSONISH = st.text(alphabet=list('{}[]":,0123456789.-eE tnrufals\\\t\n\r\x01'), max_size=10) | st.sampled_from(
+    ['"a\tb"', '{"a":\t1}', '{"a":"b\nc"}', '[1,\r\n2]', '{"a":1,"a":2}', ' "x" ']
+)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(_JSONISH, min_size=1, max_size=25))
+def test_is_json_value_matches_strict_python(spark, texts):
+    from feedlake.session import configure
+
+    configure(spark)
+    assert one_col(spark, texts, "string", is_json_value) == [_python_strict(t) for t in texts]
