@@ -92,6 +92,7 @@ class Probe(NamedTuple):
 
 def correlated_groups(sample: np.ndarray, parts: int) -> list[list[int]]:
     """Split the 64 bits into equal groups, each grown by the bit most correlated with it."""
+    sample = sample if len(sample) else np.zeros(1, np.uint64)
     bits = ((sample[:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)).astype(float)
     bits -= bits.mean(axis=0)
     norm = np.maximum(np.linalg.norm(bits, axis=0), 1e-9)
