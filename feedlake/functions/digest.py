@@ -21,11 +21,11 @@ SUMMARY_SEPARATOR = " — "
 # Thh:mm[:ss[.fraction]] and a zone Z or +hh:mm / -hh:mm.
 _ISO_DATE_TIME = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(T(\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(T(\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 
-_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
+_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def iso_instant(text: Column) -> Column:

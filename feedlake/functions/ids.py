@@ -19,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedlake.functions.json import is_json_value
+from feedlake.functions.json import STRICT_JSON, is_json_object, is_json_value
 
-_DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+_DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 _EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 
 
@@ -32,14 +32,11 @@ def _variant_type(v: Column) -> Column:
 def document_elements(content: Column) -> Column:
     """The list of candidate id elements of one document, as ``array<variant>``;
     an empty array when the document holds no list."""
-    doc = F.when(is_json_value(content), F.try_parse_json(content))
-    kind = _variant_type(doc)
-    member = F.try_variant_get(doc, "$.subscribers", "variant")
-    listed = F.when(kind.startswith("ARRAY"), F.try_variant_get(doc, "$", "array<variant>")).when(
-        kind.startswith("OBJECT") & _variant_type(member).startswith("ARRAY"),
-        F.try_variant_get(member, "$", "array<variant>"),
-    )
-    return F.coalesce(listed, F.array().cast("array<variant>"))
+    # Typing elements one by one keeps the document's size free of VARIANT's limit.
+    listed = F.from_json(content, "array<variant>", STRICT_JSON)
+    member = F.from_json(content, "struct<subscribers: array<variant>>", STRICT_JSON)["subscribers"]
+    found = F.when(is_json_value(content), F.when(is_json_object(content), member).otherwise(listed))
+    return F.coalesce(found, F.array().cast("array<variant>"))
 
 
 def element_id(v: Column) -> Column:

@@ -1,6 +1,6 @@
 """JSON checks and text forms as Column expressions.
 
-Strict validity runs on the JVM: Spark's variant parser ignores anything after
+Strict validity runs on the JVM: Spark's JSON reader ignores anything after
 the first value (``{"a":1} x`` parses), so a text is taken as one JSON value
 only when wrapping it as ``[t]`` gives a one-element array *and* ``[t,0]`` a
 two-element one.  If ``[t]`` closed early inside ``t``, ``[t,0]`` would close at
@@ -18,8 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Reader options that turn off what Spark accepts beyond the JSON standard.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _JSON_WS_THEN_BRACE = r"^[ \t\n\r]*\{"
-_JSON_WS_THEN_BRACKET = r"^[ \t\n\r]*\["
 
 
 def is_json_value(text: Column) -> Column:
@@ -27,15 +29,14 @@ def is_json_value(text: Column) -> Column:
 
     NaN, Infinity, single quotes, trailing commas, trailing text and raw
     control characters inside strings are rejected; duplicate object keys are
-    allowed, as the RFC allows them (with the session setting ``configure``
-    makes).  The array-length parser tolerates raw control characters in
-    strings, so texts holding any control character are also read by the
-    strict JSON reader; compact texts skip that second parse.
+    allowed, as the RFC allows them.  Values nested deeper than the reader's
+    limit of 1,000 levels are rejected too.
     """
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    strict = ~text.rlike(r"[\x00-\x1f]") | F.from_json(text, "variant").isNotNull()
-    return F.coalesce(one & two & strict, F.lit(False))
+
+    def elements(end: str) -> Column:
+        return F.size(F.from_json(F.concat(F.lit("["), text, F.lit(end)), "array<string>", STRICT_JSON))
+
+    return F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
@@ -43,10 +44,6 @@ def is_json_object(text: Column) -> Column:
     return is_json_value(text) & F.coalesce(text.rlike(_JSON_WS_THEN_BRACE), F.lit(False))
 
 
-def is_json_array(text: Column) -> Column:
-    return is_json_value(text) & F.coalesce(text.rlike(_JSON_WS_THEN_BRACKET), F.lit(False))
-
-
 # Control characters that Spark's JSON writer escapes as ``\u00XX`` with
 # letters in the hex digits (the others get short escapes or digit-only codes).
 _HEX_LETTER_CONTROLS = ("0B", "0E", "0F", "1A", "1B", "1C", "1D", "1E", "1F")
@@ -81,13 +78,23 @@ def json_text(col: Column, keep_nulls: bool = True) -> Column:
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
+# Integers that Python would not write back as they were read.
+_UNUSUAL_INTEGER = re.compile(r"-0(?![.0-9eE])|[0-9]{4000}")
+_KEPT_INTEGER = re.compile("\"\ue000(-?[0-9]+)\ue000\"")
+
+
 def _pretty_one(text):
     if text is None:
         return None
+    # Such integers travel through the parser as marked strings.
+    marked = _UNUSUAL_INTEGER.search(text) and "\ue000" not in text
+    parse_int = (lambda digits: f"\ue000{digits}\ue000") if marked else None
     try:
-        out = json.dumps(json.loads(text), ensure_ascii=False, indent=2)
+        out = json.dumps(json.loads(text, parse_int=parse_int), ensure_ascii=False, indent=2)
     except (ValueError, RecursionError):
         return text
+    if marked:
+        out = _KEPT_INTEGER.sub(r"\1", out)
     # A decoded ``\udXXX`` escape without its pair cannot be written as UTF-8;
     # keep it escaped, which is the same JSON value.
     return _LONE_SURROGATE.sub(lambda m: "\\u%04x" % ord(m.group()), out)

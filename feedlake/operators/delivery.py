@@ -3,9 +3,9 @@ attempts through an injectable sender, and delivery metrics.
 
 Fan-out output is messages x subscribers by definition.  It is computed as an
 equi-join on a replicated bucket key rather than a nested-loop product: each
-subscriber lands in one of ``B`` hash buckets, each message is copied to all
-``B`` buckets, so the product is spread over ``B`` join partitions and no side
-has to be broadcast.
+message lands in one of ``B`` hash buckets and the narrow subscriber ids are
+copied to all of them, so a message body is shuffled once, the product is spread
+over ``B`` join partitions and no side has to be broadcast.
 """
 
 from __future__ import annotations
@@ -23,15 +23,23 @@ from feedlake.functions.text import is_permanent_failure
 from feedlake.session import shuffle_partitions
 
 
-# Salts of the as-of replay: enough to split one busy day over many tasks.
-AS_OF_SALTS = 16
+# Messages of one bucket at most, so that tasks grow in number and not in size.
+MESSAGES_PER_BUCKET = 10_000
 
 
-def _buckets(df: DataFrame, buckets: int | None, limit: int | None = None) -> int:
-    if buckets:
-        return max(1, buckets)
-    b = shuffle_partitions(df.sparkSession)
-    return max(1, min(b, limit) if limit is not None else b)
+def _spread(df: DataFrame, messages: int, buckets: int | None) -> tuple[int, int]:
+    """Buckets for the messages, and parts for the subscribers when messages are few."""
+    wanted = buckets or max(shuffle_partitions(df.sparkSession), -(-messages // MESSAGES_PER_BUCKET))
+    spread = max(1, min(wanted, messages))
+    return spread, -(-wanted // spread)
+
+
+def _copies(n: int):
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
+def _hashed(columns: list[str], n: int):
+    return F.pmod(F.xxhash64(*columns), F.lit(n)).cast("int")
 
 
 def fanout(
@@ -43,11 +51,12 @@ def fanout(
     message, not once per delivery.  ``on`` names extra columns both sides
     must share (e.g. the micro-batch a message and a subscriber set belong to).
     """
-    # More buckets than subscribers would only copy messages for nothing.
-    b = _buckets(messages, buckets, None if buckets else subs.count())
-    s = subs.select(*on, "subscriber_id", F.pmod(F.xxhash64("subscriber_id"), F.lit(b)).alias("bucket"))
-    m = messages.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(b - 1))))
-    return m.join(s, [*on, "bucket"]).drop("bucket")
+    b, parts = _spread(messages, messages.count(), buckets)
+    m = messages.withColumn("bucket", _hashed(messages.columns, b)).withColumn("part", _copies(parts))
+    s = subs.select(*on, "subscriber_id", _hashed(["subscriber_id"], parts).alias("part")).withColumn(
+        "bucket", _copies(b)
+    )
+    return m.join(s, [*on, "bucket", "part"]).drop("bucket", "part")
 
 
 def fanout_as_of(
@@ -56,29 +65,23 @@ def fanout_as_of(
     """Each message to the subscribers whose active interval covers its time
     (``valid_from <= ts < valid_to``, a null end being open).
 
-    The range condition is evaluated inside an equi-join on (day, salt): an
-    interval is listed under each day it overlaps within the messages' days,
-    a message under its own day and every salt; subscribers are spread over
-    the salts by hash, so a busy day is split across ``salts`` partitions.
+    The range condition is evaluated inside an equi-join on (day, salt): a
+    message is under its own day and one salt, an interval under every salt of
+    each day it overlaps within the messages' days, so a busy day is split
+    across ``salts`` partitions and message bodies are shuffled once.
     """
-    s = _buckets(messages, salts, AS_OF_SALTS)
-    # The messages' first and last day: two scalars, used as literals.
-    lo_day, hi_day = messages.agg(F.min(F.to_date(ts)), F.max(F.to_date(ts))).first()
+    # The messages' first and last day and their number: scalars, used as literals.
+    lo_day, hi_day, count = messages.agg(F.min(F.to_date(ts)), F.max(F.to_date(ts)), F.count(F.lit(1))).first()
     if lo_day is None:
         lo_day = hi_day = _dt.date(1970, 1, 1)
+    s = salts or -(-_spread(messages, count, None)[0] // ((hi_day - lo_day).days + 1))
     lo, hi = F.lit(lo_day), F.lit(hi_day)
     first = F.greatest(F.to_date("valid_from"), lo)
     last = F.least(F.coalesce(F.to_date("valid_to"), hi), hi)
     iv = intervals.where(first <= last).select(
-        "subscriber_id",
-        "valid_from",
-        "valid_to",
-        F.explode(F.sequence(first, last)).alias("day"),
-        F.pmod(F.xxhash64("subscriber_id"), F.lit(s)).alias("salt"),
-    )
-    m = messages.withColumn("day", F.to_date(ts)).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.lit(s - 1)))
-    )
+        "subscriber_id", "valid_from", "valid_to", F.explode(F.sequence(first, last)).alias("day")
+    ).withColumn("salt", _copies(s))
+    m = messages.withColumn("day", F.to_date(ts)).withColumn("salt", _hashed(messages.columns, s))
     joined = m.join(iv, ["day", "salt"])
     covered = (F.col("valid_from") <= F.col(ts)) & (
         F.col("valid_to").isNull() | (F.col(ts) < F.col("valid_to"))
@@ -162,7 +165,10 @@ def deliver_outbox(
             for sub, rows in batch.groupby("subscriber_id", sort=False):
                 if sub in gone:
                     continue
-                res = sender(rows.reset_index(drop=True))
+                try:
+                    res = sender(rows.reset_index(drop=True))
+                except Exception as exc:  # one recipient's failure stops no other
+                    res = pd.DataFrame({"ok": False, "error": str(exc)}, index=range(len(rows)))
                 r_ok = res["ok"].fillna(False).astype(bool).to_numpy()
                 r_err = res["error"].where(~res["ok"].fillna(False).astype(bool), None)
                 perm = (~r_ok) & _is_permanent(r_err).to_numpy()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake import schemas
-from feedlake.functions.json import is_json_object, is_json_value, json_text
+from feedlake.functions.json import STRICT_JSON, is_json_object, is_json_value, json_text
 from feedlake.functions.keys import landing_key
 from feedlake.operators.joins import broadcast_if_small
 
@@ -83,7 +83,7 @@ def parse_event_pages(landed_events: DataFrame) -> DataFrame:
     Keys match case-sensitively; a missing key or JSON null gives null;
     unknown keys are ignored.
     """
-    page = F.from_json(F.col("payload"), schemas.EVENT_PAGE)
+    page = F.from_json(F.col("payload"), schemas.EVENT_PAGE, STRICT_JSON)
     return landed_events.select(
         "response_id",
         "fetched_at",
@@ -95,7 +95,7 @@ def parse_event_pages(landed_events: DataFrame) -> DataFrame:
 
 def parse_news_pages(landed_news: DataFrame) -> DataFrame:
     """News pages read with the declared news schema."""
-    page = F.from_json(F.col("payload"), schemas.NEWS_PAGE)
+    page = F.from_json(F.col("payload"), schemas.NEWS_PAGE, STRICT_JSON)
     return landed_news.select(
         "response_id",
         "fetched_at",
@@ -186,14 +186,16 @@ def feed_health_hourly(classified: DataFrame) -> DataFrame:
 
 def news_articles(news_pages: DataFrame) -> DataFrame:
     """Each distinct article once, across all landed news pages, with the first
-    and last fetch holding it and how many responses did."""
+    and last fetch holding it and how many responses did.
+
+    An article counts once per page, so a plain count combines before the shuffle."""
     arts = news_pages.select(
-        "response_id", "fetched_at", F.explode("articles").alias("article")
+        "fetched_at", F.explode(F.array_distinct("articles")).alias("article")
     ).where(F.col("article").isNotNull())
     agg = arts.groupBy("article").agg(
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.count_distinct("response_id").alias("responses"),
+        F.count(F.lit(1)).alias("responses"),
     )
     return agg.select(
         F.col("article").getField("id").alias("article_id"),
