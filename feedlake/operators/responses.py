@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from feedlake import schemas
 from feedlake.functions.json import STRICT_JSON, is_json_object, is_json_value, json_text
 from feedlake.functions.keys import landing_key
-from feedlake.operators.joins import broadcast_if_small
 
 
 def is_landed(status: Column, payload: Column) -> Column:
@@ -41,7 +40,7 @@ def with_feed(responses: DataFrame, requests: DataFrame, catalog: DataFrame) ->
     table and is broadcast behind a row-count check.
     """
     req = requests.select("request_id", "feed_id", "scheduled_at")
-    cat = broadcast_if_small(catalog.select("feed_id", "api", "endpoint", "kind"))
+    cat = catalog.select("feed_id", "api", "endpoint", "kind")
     return responses.join(req, "request_id").join(cat, "feed_id", "left")
 
 
