@@ -32,3 +32,6 @@ BOT_USERNAME = "EventDigestBot"
 
 # Layout of a landed raw response, relative to the lake root.
 LANDING_PREFIX = "raw_data"
+
+# Reply to a start command ("You are subscribed to the mailing!").
+SUBSCRIBED_REPLY = "Вы подписаны на рассылку!"

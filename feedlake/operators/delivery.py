@@ -14,7 +14,7 @@ import datetime as _dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake import schemas
@@ -25,6 +25,10 @@ from feedlake.session import shuffle_partitions
 
 # Messages of one bucket at most, so that tasks grow in number and not in size.
 MESSAGES_PER_BUCKET = 10_000
+# Order in which records are sent.
+SEND_ORDER = ("timestamp", "topic", "partition", "offset")
+# Earlier than any record.
+_ALWAYS = "1900-01-01 00:00:00"
 
 
 def _spread(df: DataFrame, messages: int, buckets: int | None) -> tuple[int, int]:
@@ -60,7 +64,8 @@ def fanout(
 
 
 def fanout_as_of(
-    messages: DataFrame, intervals: DataFrame, ts: str = "timestamp", salts: int | None = None
+    messages: DataFrame, intervals: DataFrame, ts: str = "timestamp", salts: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each message to the subscribers whose active interval covers its time
     (``valid_from <= ts < valid_to``, a null end being open).
@@ -68,7 +73,8 @@ def fanout_as_of(
     The range condition is evaluated inside an equi-join on (day, salt): a
     message is under its own day and one salt, an interval under every salt of
     each day it overlaps within the messages' days, so a busy day is split
-    across ``salts`` partitions and message bodies are shuffled once.
+    across ``salts`` partitions and message bodies are shuffled once.  ``keep``
+    names columns of the intervals to return as well.
     """
     # The messages' first and last day and their number: scalars, used as literals.
     lo_day, hi_day, count = messages.agg(F.min(F.to_date(ts)), F.max(F.to_date(ts)), F.count(F.lit(1))).first()
@@ -79,7 +85,7 @@ def fanout_as_of(
     first = F.greatest(F.to_date("valid_from"), lo)
     last = F.least(F.coalesce(F.to_date("valid_to"), hi), hi)
     iv = intervals.where(first <= last).select(
-        "subscriber_id", "valid_from", "valid_to", F.explode(F.sequence(first, last)).alias("day")
+        "subscriber_id", "valid_from", "valid_to", *keep, F.explode(F.sequence(first, last)).alias("day")
     ).withColumn("salt", _copies(s))
     m = messages.withColumn("day", F.to_date(ts)).withColumn("salt", _hashed(messages.columns, s))
     joined = m.join(iv, ["day", "salt"])
@@ -89,6 +95,49 @@ def fanout_as_of(
     return joined.where(covered).drop("day", "salt", "valid_from", "valid_to")
 
 
+def chat_answers(subs: DataFrame, states: DataFrame) -> DataFrame:
+    """What the chat service answers each subscriber, as intervals with ``error``.
+
+    A change of state holds until the chat's next one; of changes at the same time
+    the greatest state_id counts.  Before its first change a chat accepts messages."""
+    changes = states.groupBy(F.col("chat_id").alias("subscriber_id"), "since").agg(
+        F.max_by("error", "state_id").alias("error")
+    )
+    order = Window.partitionBy("subscriber_id").orderBy("since")
+    known = changes.join(subs.select("subscriber_id"), "subscriber_id", "left_semi").select(
+        "subscriber_id", F.col("since").alias("valid_from"), F.lead("since").over(order).alias("valid_to"), "error"
+    )
+    first = changes.groupBy("subscriber_id").agg(F.min("since").alias("valid_to"))
+    before = subs.select("subscriber_id").join(first, "subscriber_id", "left").select(
+        "subscriber_id", F.lit(_ALWAYS).cast("timestamp").alias("valid_from"), "valid_to",
+        F.lit(None).cast("string").alias("error"),
+    )
+    return before.unionByName(known)
+
+
+def last_sends(records: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per subscriber lost for good: the record, in sending order, that failed permanently first."""
+    lost = fanout_as_of(records, answers.where(is_permanent_failure(F.col("error"))))
+    return lost.groupBy("subscriber_id").agg(F.min(F.struct(*SEND_ORDER)).alias("last_send"))
+
+
+def deliver_with_eviction(records: DataFrame, answers: DataFrame, last: DataFrame) -> DataFrame:
+    """The outcome of every record for every subscriber not yet lost when it was sent.
+
+    ``records`` have the columns of ``SEND_ORDER``.  A subscriber's first permanent
+    failure is its last row."""
+    known = answers.join(last, "subscriber_id", "left").where(
+        F.col("last_send").isNull() | (F.col("valid_from") <= F.col("last_send.timestamp"))
+    )
+    sent = fanout_as_of(records, known, keep=("error", "last_send")).where(
+        F.col("last_send").isNull() | (F.struct(*SEND_ORDER) <= F.col("last_send"))
+    )
+    return sent.select(
+        "topic", "partition", "offset", "subscriber_id", F.col("error").isNull().alias("delivered"), "error",
+        F.coalesce(is_permanent_failure(F.col("error")), F.lit(False)).alias("evicted"),
+    )
+
+
 # A sender gets one subscriber's outbox rows in message order (a pandas
 # DataFrame) and returns a DataFrame with one row per input row: ``ok`` and
 # ``error``.  It must stop sending to the subscriber after a permanent
@@ -281,3 +330,18 @@ def delivery_latency_quantiles(results: DataFrame, records: DataFrame, accuracy:
         F.col("q")[2].cast("double").alias("p99"),
         F.col("max_latency").cast("double").alias("max_latency"),
     )
+
+
+def repeated_deliveries(results: DataFrame, records: DataFrame) -> DataFrame:
+    """Per chat: messages delivered, how many differ, and how many it had before.
+
+    Values are compared by their SHA-256, so no message text is shuffled per
+    delivery; counting per (chat, value) first spreads a busy chat."""
+    key = ["topic", "partition", "offset"]
+    sent = results.where(F.col("ok")).select(*key, "chat_id").distinct()
+    values = records.select(*key, F.sha2("value", 256).alias("value")).distinct()
+    per_value = sent.join(values, key).groupBy("chat_id", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_chat = per_value.groupBy("chat_id").agg(
+        F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("distinct_messages")
+    )
+    return per_chat.withColumn("repeats", F.col("deliveries") - F.col("distinct_messages"))

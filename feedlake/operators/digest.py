@@ -7,6 +7,8 @@ hot key such as a popular coin is combined before the shuffle.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -214,3 +216,29 @@ def compact_pages(curated: DataFrame) -> DataFrame:
         F.min("processed_time").alias("processed_time")
     )
     return agg.select("body", "paging", "processed_time", "dt", "hr")
+
+
+def upcoming_events(curated: DataFrame, now: _dt.datetime, days: int) -> DataFrame:
+    """Events dated within ``days`` days from ``now``, by their newest listing.
+
+    Only listings stored by ``now`` count.  Per event id the newest decides, equal
+    times by the listing's text, so an event moved out of the range is gone.
+    Listings are rendered first, so the shuffle carries few columns."""
+    at = F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    listed = explode_envelope(curated.where(F.col("processed_time") <= at), "body", ("processed_time",))
+    keyed = listed.where(F.col("event.id").isNotNull()).select(
+        "processed_time",
+        "event",
+        F.col("event.id").alias("event_id"),
+        F.col("event.votes").alias("votes"),
+        json_text(F.col("event")).alias("listing"),
+    )
+    keep = ("processed_time", "event_id", "votes", "listing")
+    rendered = render_digest(project_event_fields(keyed, keep), keep)
+    newest = rendered.groupBy("event_id").agg(
+        F.max(F.struct("processed_time", "listing", "event_date", "summary", "votes")).alias("n")
+    )
+    first = now.date()
+    return newest.select(
+        "event_id", F.col("n.event_date").cast("date").alias("event_date"), "n.summary", "n.votes"
+    ).where(F.col("event_date").between(F.lit(first), F.lit(first + _dt.timedelta(days=days - 1))))

@@ -22,13 +22,8 @@ def chunk_lines(chunk) -> "F.Column":
     return F.filter(lines, lambda x: ~x.rlike(_BLANK))
 
 
-def parse_post_lines(chunks: DataFrame) -> DataFrame:
-    """One row per valid post line: chunk coordinates, 1-based ``line_no`` among
-    the chunk's non-blank lines, and the post's id, author and text.
-
-    Truncated lines, error lines and lines whose ``data.id`` is not a string
-    give nothing.
-    """
+def _checked_lines(chunks: DataFrame) -> DataFrame:
+    """Every non-blank line with what it holds, and whether it is a post (``valid``)."""
     lines = chunks.select(
         "chunk_id",
         "connection_id",
@@ -38,18 +33,35 @@ def parse_post_lines(chunks: DataFrame) -> DataFrame:
     v = F.when(is_json_object(F.col("line")), F.try_parse_json(F.col("line")))
     data = F.try_variant_get(v, "$.data", "variant")
     id_v = F.try_variant_get(v, "$.data.id", "variant")
-    parsed = lines.select(
+    is_post = F.schema_of_variant(data).startswith("OBJECT") & (F.schema_of_variant(id_v) == "STRING")
+    return lines.select(
         "chunk_id",
         "connection_id",
         "received_at",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.schema_of_variant(data).startswith("OBJECT").alias("data_ok"),
-        (F.schema_of_variant(id_v) == "STRING").alias("id_ok"),
         F.try_variant_get(v, "$.data.id", "string").alias("post_id"),
         F.try_variant_get(v, "$.data.author_id", "string").alias("author_id"),
         F.try_variant_get(v, "$.data.text", "string").alias("text"),
+        "line",
+        F.coalesce(is_post, F.lit(False)).alias("valid"),
+    )
+
+
+def parse_post_lines(chunks: DataFrame) -> DataFrame:
+    """One row per valid post line: chunk coordinates, 1-based ``line_no`` among
+    the chunk's non-blank lines, and the post's id, author and text.
+
+    Truncated lines, error lines and lines whose ``data.id`` is not a string
+    give nothing.
+    """
+    return _checked_lines(chunks).where("valid").drop("line", "valid")
+
+
+def rejected_lines(chunks: DataFrame) -> DataFrame:
+    """The non-blank lines that are not valid posts, as they came."""
+    return _checked_lines(chunks).where("not valid").select(
+        "chunk_id", "connection_id", "received_at", "line_no", "line"
     )
-    return parsed.where(F.col("data_ok") & F.col("id_ok")).drop("data_ok", "id_ok")
 
 
 def distinct_posts(lines: DataFrame) -> DataFrame:

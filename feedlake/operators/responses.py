@@ -204,3 +204,22 @@ def news_articles(news_pages: DataFrame) -> DataFrame:
         "responses",
     )
 
+
+def schedule_adherence(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per active feed and hour: polls scheduled, polls its interval asks for, and the gap.
+
+    The hours run from the first scheduled poll to the last over all feeds; their
+    bounds are two scalars, used as literals."""
+    hour = F.date_trunc("hour", "scheduled_at")
+    low, high = requests.agg(F.min(F.unix_seconds(hour)), F.max(F.unix_seconds(hour))).first()
+    feeds = catalog.where(F.col("active") & (F.col("poll_seconds") > 0))
+    hours = F.sequence(F.lit(low).cast("long"), F.lit(high).cast("long"), F.lit(3600).cast("long"))
+    wanted = feeds.select(
+        "feed_id", (F.lit(3600.0) / F.col("poll_seconds")).alias("expected"), F.explode(hours).alias("at")
+    ).withColumn("hour", F.timestamp_seconds("at"))
+    counts = requests.groupBy("feed_id", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    scheduled = F.coalesce("n", F.lit(0)).cast("long")
+    return wanted.join(counts, ["feed_id", "hour"], "left").select(
+        "feed_id", "hour", scheduled.alias("scheduled"), "expected",
+        F.greatest(F.col("expected") - scheduled, F.lit(0.0)).alias("missed"),
+    )

@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.feeds import SUBSCRIBED_REPLY
 from feedlake.functions.ids import document_ids
 from feedlake.functions.text import is_permanent_failure, is_start_command
 from feedlake.session import checkpoint_root
@@ -40,6 +41,11 @@ def start_commands(updates: DataFrame) -> DataFrame:
     )
 
 
+def start_replies(starts: DataFrame) -> DataFrame:
+    """The reply that acknowledges each start command, repeats included."""
+    return starts.select("update_id", "chat_id", F.lit(SUBSCRIBED_REPLY).alias("body"))
+
+
 def register_subscribers(stored: DataFrame, starts: DataFrame) -> DataFrame:
     """Stored ids plus every start command's sender; ``registered_at`` is the
     earliest start of an id that was not stored, else null."""

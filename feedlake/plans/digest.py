@@ -7,6 +7,8 @@ the fields a job uses, which prunes the nested columns at the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +16,9 @@ from pyspark.sql import types as T
 from feedlake import feeds, schemas
 from feedlake.operators import digest as ops
 from feedlake.operators import topics as topic_ops
-from feedlake.session import configure
+from feedlake.session import configure, run_dir
 from feedlake.sources import tables
+from feedlake.sources.topics import publish_rows
 
 # The three leaves of a listed event that a digest message reads.
 DIGEST_ITEM = T.StructType(
@@ -28,20 +31,32 @@ DIGEST_ITEM = T.StructType(
 DIGEST_READ = T.StructType([T.StructField("body", T.ArrayType(DIGEST_ITEM))])
 
 
+# Time at which the agenda of the coming week is made.
+AGENDA_NOW = _dt.datetime(2025, 3, 15)
+
+
 def read_curated_events(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The curated event store at ``path`` with a declared (possibly narrowed) schema."""
     return spark.read.schema(schema or schemas.CURATED_EVENTS).parquet(path)
 
 
-def event_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def digest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct one-line digest messages of every event in the curated store."""
     configure(spark)
     curated = read_curated_events(spark, tables.table_path(tables_dir, "event_snapshots"), DIGEST_READ)
     return ops.event_digest(curated)
 
 
-def digest_unpublished(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digest messages not yet on the digest topic, so each is published once.
+def event_digest(spark: SparkSession, tables_dir: str, topic_root: str | None = None) -> DataFrame:
+    """Publish every distinct digest message on the digest topic, and return them.
+
+    Without ``topic_root`` the topic lies in the run's own folder."""
+    root = run_dir(spark, "event_digest")
+    return publish_rows(digest_messages(spark, tables_dir), feeds.DIGEST_TOPIC, root, topic_root=topic_root)
+
+
+def digest_unpublished(spark: SparkSession, tables_dir: str, topic_root: str | None = None) -> DataFrame:
+    """Publish the digest messages that the digest topic lacks, and return them.
 
     The comparison is exact on the decoded bytes; records that are not valid
     UTF-8 match nothing.  The topic republishes the same messages many times,
@@ -49,9 +64,16 @@ def digest_unpublished(spark: SparkSession, tables_dir: str) -> DataFrame:
     message can swamp a partition of the anti-join, shuffled on the text.
     """
     configure(spark)
-    digests = event_digest(spark, tables_dir)
+    digests = digest_messages(spark, tables_dir)
     published = topic_ops.decoded_topic_texts(tables.topic_records(spark, tables_dir), feeds.DIGEST_TOPIC)
-    return digests.join(published.select(F.col("text").alias("value")).distinct(), "value", "left_anti")
+    missing = digests.join(published.select(F.col("text").alias("value")).distinct(), "value", "left_anti")
+    return publish_rows(missing, feeds.DIGEST_TOPIC, run_dir(spark, "digest_unpublished"), topic_root=topic_root)
+
+
+def upcoming_events(spark: SparkSession, tables_dir: str, now: _dt.datetime = AGENDA_NOW, days: int = 7) -> DataFrame:
+    """Events of the ``days`` days from ``now`` on, as they were last announced."""
+    configure(spark)
+    return ops.upcoming_events(tables.event_snapshots(spark, tables_dir), now, days)
 
 
 def event_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,23 +42,27 @@ def classified_responses(
     return resp.classify(joined)
 
 
-def ingest(classified: DataFrame, raw_root: str) -> DataFrame:
+def ingest(classified: DataFrame, raw_root: str, rejected_root: str | None = None) -> DataFrame:
     """Land every landed payload under ``raw_root`` and return the fetch report.
 
     Landing and report derive from the same deterministic classification, so
     the report shows exactly the responses that were landed.  Failures are
-    report rows, never errors.
+    report rows, never errors.  Bodies of successful fetches that are not JSON
+    are set aside under ``rejected_root``, if given.
     """
     landed = classified.where(F.col("landed")).select("api", "endpoint", "fetched_at", "payload")
     lake.land_raw_json(landed, raw_root)
+    if rejected_root:
+        bad = classified.where(F.col("reason") == "not_json")
+        bad.select("response_id", "api", "endpoint", "fetched_at", "payload").write.parquet(rejected_root)
     return resp.landing_report(classified)
 
 
 def ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch every scheduled poll, land successes as raw JSON lines, report all."""
     configure(spark)
-    raw_root = run_dir(spark, "ingest_feeds") + "/raw"
-    return ingest(classified_responses(spark, tables_dir), raw_root)
+    root = run_dir(spark, "ingest_feeds")
+    return ingest(classified_responses(spark, tables_dir), f"{root}/raw", f"{root}/rejected")
 
 
 def poll_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,6 +80,13 @@ def feed_health_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resp.feed_health_hourly(resp.classify(responses.join(req, "request_id")))
 
 
+def poll_schedule_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled polls per active feed and hour against those its interval asks for."""
+    configure(spark)
+    requests = tables.read_table(spark, tables_dir, "poll_requests").select("request_id", "feed_id", "scheduled_at")
+    return resp.schedule_adherence(tables.feed_catalog(spark, tables_dir), requests.distinct())
+
+
 def raw_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """A few raw responses for inspection, in no set order (the limit is pushed
     into the scan, so only a few rows are read)."""

@@ -15,8 +15,8 @@ from feedlake.operators import subscribers as subs
 from feedlake.operators import topics as tops
 from feedlake.plans import subscribers as subscriber_jobs
 from feedlake.session import configure, run_dir
-from feedlake.sources import tables
-from feedlake.sources.topics import topic_publish
+from feedlake.sources import snapshots, tables
+from feedlake.sources.topics import publish_rows
 
 
 def topic_records_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,6 +65,37 @@ def notify_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbox(tables.topic_records(spark, tables_dir), stored)
 
 
+def notify_with_eviction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the bot: each record goes to all current subscribers, and those lost
+    for good get no later one.
+
+    The recorded chat states answer for the chat service.  The run's folder keeps
+    the formatted messages, records that are not valid UTF-8, every outcome, and
+    the surviving subscribers as a snapshot.
+    """
+    configure(spark)
+    root = run_dir(spark, "notify_with_eviction")
+    records = tables.topic_records(spark, tables_dir)
+    tops.size_routing(records).write.parquet(f"{root}/messages")
+    tops.decode_records(records).where(~F.col("valid")).drop("valid", "text").write.parquet(f"{root}/invalid")
+    subs.load_subscribers(tables.subscriber_files(spark, tables_dir)).write.parquet(f"{root}/subscribers")
+    stored = spark.read.parquet(f"{root}/subscribers")
+    sent = tops.decoded(records, ("timestamp",)).select(*delivery.SEND_ORDER)
+    answers = delivery.chat_answers(stored, tables.chat_states(spark, tables_dir))
+    delivery.last_sends(sent, answers).write.parquet(f"{root}/lost")
+    lost = spark.read.parquet(f"{root}/lost")
+    delivery.deliver_with_eviction(sent, answers, lost).write.parquet(f"{root}/results")
+    snapshots.write_snapshot(stored.join(lost, "subscriber_id", "left_anti"), f"{root}/survivors")
+    return spark.read.parquet(f"{root}/results")
+
+
+def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chat, how many delivered messages it had already received."""
+    configure(spark)
+    results = tables.read_table(spark, tables_dir, "send_results")
+    return delivery.repeated_deliveries(results, tables.topic_records(spark, tables_dir))
+
+
 def fanout_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact replay: each message to those subscribed at its time."""
     configure(spark)
@@ -81,15 +112,15 @@ def post_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct posts from the raw stream, each published once on the post topic."""
+    """Distinct posts from the raw stream, each published once on the post topic.
+
+    Lines that are not valid posts are set aside in the run's folder."""
     configure(spark)
-    distinct = posts.distinct_posts(posts.parse_post_lines(tables.post_chunks(spark, tables_dir)))
     root = run_dir(spark, "post_topic")
-    staged = f"{root}/posts"
-    distinct.write.parquet(staged)
-    published = spark.read.parquet(staged)
-    topic_publish(published.select(F.col("text").alias("value")), feeds.POST_TOPIC, f"{root}/topics")
-    return published
+    chunks = tables.post_chunks(spark, tables_dir)
+    posts.rejected_lines(chunks).write.parquet(f"{root}/rejected")
+    distinct = posts.distinct_posts(posts.parse_post_lines(chunks))
+    return publish_rows(distinct, feeds.POST_TOPIC, root, value="text")
 
 
 def failure_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,11 @@ def subscriber_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "subscriber_files")
 
 
+def chat_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes in what the chat service answers for a chat."""
+    return read_table(spark, tables_dir, "chat_states")
+
+
 def send_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery attempts, one row per attempt_id (logged copies dropped)."""
     return read_table(spark, tables_dir, "send_results").distinct()

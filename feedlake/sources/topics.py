@@ -51,6 +51,18 @@ def topic_publish(
     out.write.mode("append").parquet(os.path.join(root, f"topic={topic}"))
 
 
+def publish_rows(rows: DataFrame, topic: str, run_root: str, value: str = "value", topic_root: str | None = None) -> DataFrame:
+    """Publish column ``value`` of ``rows`` on a file-backed topic and return the rows.
+
+    The rows are stored under ``run_root`` first, so what is returned is what was
+    published, and it is computed once.  The topic lies under ``topic_root``, or
+    beside the rows."""
+    rows.write.parquet(f"{run_root}/rows")
+    stored = rows.sparkSession.read.parquet(f"{run_root}/rows")
+    topic_publish(stored.select(F.col(value).alias("value")), topic, topic_root or f"{run_root}/topics")
+    return stored
+
+
 def topic_scan(
     spark: SparkSession,
     topics: list[str],
@@ -62,8 +74,9 @@ def topic_scan(
 ) -> DataFrame:
     """Records of several topics as one (streaming) DataFrame, each keeping its topic.
 
-    A new Kafka consumer starts at ``starting`` ('latest' like the bot, or
-    'earliest'); a streaming file topic reads files as they appear.
+    A new streaming Kafka consumer starts at ``starting`` ('latest' like the bot, or
+    'earliest'); a batch read always takes the topic from its start.  A streaming
+    file topic reads files as they appear.
     """
     if transport == "kafka":
         reader = spark.readStream if streaming else spark.read
@@ -71,7 +84,7 @@ def topic_scan(
             reader.format("kafka")
             .options(**(kafka_options or {}))
             .option("subscribe", ",".join(topics))
-            .option("startingOffsets", starting)
+            .option("startingOffsets", starting if streaming else "earliest")
             .load()
         )
         return df.select(*[f.name for f in schemas.TOPIC_RECORD.fields])

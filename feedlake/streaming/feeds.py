@@ -85,10 +85,10 @@ def store_new_pages(curated: DataFrame, store: str, batch_id: int, kind: str = f
     curated = curated.withColumn("page_key", _page_key(*content)).persist()
     try:
         stored = read_batches(spark, store, schema).where(F.col("batch") != batch_id)
-        touched = curated.select("dt", "hr").distinct()
-        existing = stored.join(touched, ["dt", "hr"], "left_semi").select(
-            "dt", "hr", _page_key(*content).alias("page_key")
-        )
+        # One value per hour of the batch: as literals they prune the store's partitions.
+        hour = F.concat_ws(" ", "dt", "hr")
+        touched = [r[0] for r in curated.select(hour).distinct().collect()]
+        existing = stored.where(hour.isin(touched)).select("dt", "hr", _page_key(*content).alias("page_key"))
         fresh = curated.join(existing, ["dt", "hr", "page_key"], "left_anti").drop("page_key")
         write_batch(fresh.select(*[f.name for f in schema.fields]), store, batch_id, ("dt", "hr"))
     finally:

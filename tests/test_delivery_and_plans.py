@@ -39,7 +39,7 @@ def _plan(df) -> str:
 
 
 def test_flagship_plan_is_jvm_only_and_reads_three_leaves(spark, sf001):
-    plan = _plan(digest.event_digest(spark, sf001))
+    plan = _plan(digest.digest_messages(spark, sf001))
     assert "Python" not in plan
     assert "ReadSchema: struct<body:array<struct<coins:array<struct<symbol:string>>,date_event:string,title:struct<en:str" in plan
     assert "votes" not in plan and "categories" not in plan
