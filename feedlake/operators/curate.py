@@ -71,3 +71,19 @@ def curated_events_view(curated: DataFrame) -> DataFrame:
     return curated.select(
         json_text(F.col("body")).alias("body_json"), "paging", "processed_time", "dt", "hr"
     )
+
+
+def page_differences(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pages, as distinct (dt, hr, body, paging), that are only in one of two tables.
+
+    ``state`` is 'not_stored' for those of ``landed`` and 'not_landed' for those of
+    ``stored``.  One aggregation over both tables compares them, so nulls equal
+    nulls and repeated pages combine before the shuffle."""
+    page = ["dt", "hr", "body", "paging"]
+    both = landed.select(*page, F.lit(True).alias("landed")).unionByName(
+        stored.select(*page, F.lit(False).alias("landed"))
+    )
+    sides = both.groupBy(*page).agg(F.bool_or("landed").alias("landed"), F.bool_and("landed").alias("only_landed"))
+    return sides.where("only_landed or not landed").select(
+        *page, F.when(F.col("landed"), "not_stored").otherwise("not_landed").alias("state")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import feeds, schemas
+from feedlake.functions.json import json_text
 from feedlake.functions.keys import landing_key
 from feedlake.operators import curate as cur
 from feedlake.operators import digest as dig
@@ -186,6 +187,28 @@ def compact_curated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.curated_events_view(lake.read_store(spark, store, schemas.CURATED_EVENTS))
 
 
+def repair_curated_events(
+    spark: SparkSession, tables_dir: str, additions: str | None = None, now: _dt.datetime = BACKFILL_NOW
+) -> DataFrame:
+    """Audit the curated event store against the landed responses, and add the pages it lacks.
+
+    Missing pages are appended, stamped ``now``, to their hours under ``additions``,
+    a store that is read together with the curated one, whose files stay as they
+    are.  Without it they go to the run's own folder.  Returns the pages that only
+    one side held before."""
+    configure(spark)
+    root = run_dir(spark, "repair_curated_events")
+    stored = tables.event_snapshots(spark, tables_dir)
+    if additions and lake.exists(spark, additions):
+        stored = stored.unionByName(lake.read_store(spark, additions, schemas.CURATED_EVENTS))
+    landed = cur.with_fetch_hour(event_pages(classified_responses(spark, tables_dir)))
+    cur.page_differences(landed, stored).write.parquet(f"{root}/differences")
+    found = spark.read.parquet(f"{root}/differences")
+    missing = cur.stamp_processed_time(found.where("state = 'not_stored'").drop("state"), now)
+    lake.append_hours(missing, additions or f"{root}/additions")
+    return found.select("dt", "hr", json_text(F.col("body")).alias("body_json"), "paging", "state")
+
+
 def fetch_and_land(
     spark: SparkSession,
     requests: DataFrame,

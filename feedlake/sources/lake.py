@@ -110,6 +110,12 @@ def write_hours(curated: DataFrame, root: str) -> None:
     )
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark reaches."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def append_hours(curated: DataFrame, root: str) -> None:
     curated.hint("rebalance", "dt", "hr").write.mode("append").partitionBy("dt", "hr").parquet(root)
 
