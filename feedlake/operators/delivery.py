@@ -181,11 +181,21 @@ def per_message(send_one: Callable[[dict], tuple[bool, str | None]]) -> Sender:
     return send
 
 
+def survivors(subscribers: DataFrame, results: DataFrame) -> DataFrame:
+    """The subscribers without a permanent failure among the delivery ``results``."""
+    gone = results.where(~F.col("ok") & is_permanent_failure(F.col("error"))).select("subscriber_id").distinct()
+    return subscribers.select("subscriber_id").join(gone, "subscriber_id", "left_anti")
+
+
+# Message columns that a sender gets unless it asks for fewer.
+CONTENT = ("mode", "body", "filename")
+
+
 def deliver_outbox(
     outbox: DataFrame,
     sender: Sender,
     extra_cols: tuple[str, ...] = (),
-    content_cols: tuple[str, ...] = ("mode", "body", "filename"),
+    content_cols: tuple[str, ...] = CONTENT,
 ) -> DataFrame:
     """Attempt every outbox row through ``sender`` and report each outcome.
 

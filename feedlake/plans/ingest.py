@@ -1,9 +1,10 @@
 """Ingest and curation jobs: fetch reports, raw landing, curated stores.
 
 The recorded fetch responses stand in for the HTTP transport: each response
-row is one fetch attempt of a scheduled poll.  Jobs that write take their
-output folder from the session's checkpoint folder (one new folder per run)
-and return what they wrote, read back from storage.
+row is one fetch attempt of a scheduled poll.  Curation writes to the ``store``
+it is given, where a rerun replaces its hours; without one, and for other output,
+jobs use a new folder per run in the session's checkpoint folder.  They return
+what they wrote, read back from storage.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from feedlake.operators import curate as cur
 from feedlake.operators import digest as dig
 from feedlake.operators import responses as resp
 from feedlake.session import configure, run_dir
-from feedlake.sources import lake, tables
+from feedlake.sources import lake, snapshots, tables
 
 # Run time of the scheduled hourly curation, and of the full rebuild.
 CURATE_NOW = _dt.datetime(2025, 3, 10, 12, 1, 30)
@@ -137,54 +138,61 @@ def _hour_rows(stored: DataFrame, start: _dt.datetime) -> DataFrame:
     return stored.where((F.col("dt") == F.lit(start.date())) & (F.col("hr") == start.hour))
 
 
-def curate_events_hour(spark: SparkSession, tables_dir: str, now: _dt.datetime = CURATE_NOW) -> DataFrame:
+def curate_events_hour(
+    spark: SparkSession, tables_dir: str, now: _dt.datetime = CURATE_NOW, store: str | None = None
+) -> DataFrame:
     """Scheduled curation of the event hour holding ``now`` minus two minutes.
 
     A missing or empty hour writes nothing and returns no rows."""
     configure(spark)
     start, end = resp.lookback_hour(now)
-    store = run_dir(spark, "curated_events")
+    store = store or run_dir(spark, "curated_events")
     stored = curate_events(spark, classified_responses(spark, tables_dir, (start, end)), store, now)
     return cur.curated_events_view(_hour_rows(stored, start))
 
 
-def curate_news_hour(spark: SparkSession, tables_dir: str, now: _dt.datetime = CURATE_NOW) -> DataFrame:
+def curate_news_hour(
+    spark: SparkSession, tables_dir: str, now: _dt.datetime = CURATE_NOW, store: str | None = None
+) -> DataFrame:
     """Scheduled curation of the news hour holding ``now`` minus two minutes."""
     configure(spark)
     start, end = resp.lookback_hour(now)
-    store = run_dir(spark, "curated_news")
+    store = store or run_dir(spark, "curated_news")
     stored = curate_news(spark, classified_responses(spark, tables_dir, (start, end)), store, now)
     return _hour_rows(stored, start)
 
 
 def backfill_curated_events(
-    spark: SparkSession, tables_dir: str, now: _dt.datetime = BACKFILL_NOW
+    spark: SparkSession, tables_dir: str, now: _dt.datetime = BACKFILL_NOW, store: str | None = None
 ) -> DataFrame:
     """Rebuild the curated event store for every fetch hour with landed pages."""
     configure(spark)
-    store = run_dir(spark, "curated_events")
+    store = store or run_dir(spark, "curated_events")
     stored = curate_events(spark, classified_responses(spark, tables_dir), store, now)
     return cur.curated_events_view(stored)
 
 
 def backfill_curated_news(
-    spark: SparkSession, tables_dir: str, now: _dt.datetime = BACKFILL_NOW
+    spark: SparkSession, tables_dir: str, now: _dt.datetime = BACKFILL_NOW, store: str | None = None
 ) -> DataFrame:
     """Rebuild the curated news store for every fetch hour with landed pages."""
     configure(spark)
-    store = run_dir(spark, "curated_news")
+    store = store or run_dir(spark, "curated_news")
     return curate_news(spark, classified_responses(spark, tables_dir), store, now)
 
 
-def compact_curated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compact_curated_events(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Compact the append-only event store: pages appended again by later runs of
-    the same hour collapse to their earliest stamp.  The compacted hours are
-    written as a new store (the source is never rewritten while being read)."""
+    the same hour collapse to their earliest stamp.
+
+    The compacted hours are a new version of ``store``.  Readers take the newest
+    finished version, so all hours switch at once and a run that breaks off changes
+    nothing."""
     configure(spark)
-    store = run_dir(spark, "compacted_events")
+    store = store or run_dir(spark, "compacted_events")
     compacted = dig.compact_pages(tables.event_snapshots(spark, tables_dir))
-    lake.write_hours(compacted, store)
-    return cur.curated_events_view(lake.read_store(spark, store, schemas.CURATED_EVENTS))
+    snapshots.write_snapshot(compacted, store, partition_by=("dt", "hr"))
+    return cur.curated_events_view(snapshots.read_latest(spark, store, schemas.CURATED_EVENTS))
 
 
 def repair_curated_events(

@@ -58,11 +58,30 @@ def outbox(records: DataFrame, subscribers: DataFrame) -> DataFrame:
     )
 
 
-def notify_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every topic message to every stored subscriber, as an outbox."""
+def notify_subscribers(
+    spark: SparkSession,
+    tables_dir: str,
+    sender: delivery.Sender | None = None,
+    content_cols: tuple[str, ...] = delivery.CONTENT,
+) -> DataFrame:
+    """Every topic message to every stored subscriber, as an outbox.
+
+    With a ``sender``, which gets ``content_cols`` of each message, the outbox is
+    delivered.  The run's folder then keeps records that are not valid UTF-8, every
+    outcome, and the subscribers not lost for good as a snapshot.
+    """
     configure(spark)
+    records = tables.topic_records(spark, tables_dir)
     stored = subs.load_subscribers(tables.subscriber_files(spark, tables_dir))
-    return outbox(tables.topic_records(spark, tables_dir), stored)
+    if sender is not None:
+        root = run_dir(spark, "notify_subscribers")
+        tops.decode_records(records).where(~F.col("valid")).drop("valid", "text").write.parquet(f"{root}/invalid")
+        delivery.deliver_outbox(outbox(records, stored), sender, content_cols=content_cols).write.parquet(
+            f"{root}/results"
+        )
+        left = delivery.survivors(stored, spark.read.parquet(f"{root}/results"))
+        snapshots.write_snapshot(left, f"{root}/subscribers")
+    return outbox(records, stored)
 
 
 def notify_with_eviction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,8 +66,8 @@ def scan_json_hour(
     schema: T.StructType = schemas.EVENT_PAGE,
 ) -> DataFrame:
     """Landed responses of one feed (and one fetch hour, when given) read with a
-    declared schema.  The feed and hour become partition filters, so only that
-    hour's files are listed and read.  A missing root or hour gives no rows."""
+    declared schema.  Only the hour's folders are listed, and the feed is a partition
+    filter on them.  A missing root or hour gives no rows."""
     full = T.StructType(
         list(schema.fields)
         + [
@@ -77,16 +77,14 @@ def scan_json_hour(
             T.StructField("hr", T.IntegerType()),
         ]
     )
+    folders = f"/api=*/endpoint=*/dt={hour:%Y-%m-%d}/hr={hour.hour}" if hour else ""
     try:
-        df = spark.read.schema(full).json(root)
+        df = spark.read.schema(full).option("basePath", root).json(root + folders)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], full)
         raise
-    df = df.where((F.col("api") == api) & (F.col("endpoint") == endpoint))
-    if hour is not None:
-        df = df.where((F.col("dt") == F.lit(hour.date())) & (F.col("hr") == hour.hour))
-    return df
+    return df.where((F.col("api") == api) & (F.col("endpoint") == endpoint))
 
 
 def scan_parquet_recursive(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
@@ -129,8 +127,9 @@ def compact_store(spark: SparkSession, store: str, staging: str, schema: T.Struc
 
     The compacted rows are first written to ``staging`` (a folder this call
     owns), then each hour partition of the store is replaced from there by a
-    dynamic partition overwrite, so readers see either the old or the new
-    files of an hour and the store is never read and written by one job.
+    dynamic partition overwrite, so the store is never read and written by one
+    job.  Readers may miss an hour while it is replaced; a store kept in versions
+    (``sources.snapshots``) switches at once.
     """
     compact(read_store(spark, store, schema)).write.mode("errorifexists").parquet(staging)
     write_hours(spark.read.schema(schema).parquet(staging), store)
