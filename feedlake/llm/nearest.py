@@ -1,16 +1,22 @@
-"""Approximate nearest neighbours by largest inner product, over balanced posting lists.
-
-Vectors are grouped around centroids fitted on a bounded sample; every vector
-joins the list of its nearest centroid, and vectors near a boundary join further
-lists too.  Lists that outgrow ``LIST_ROWS`` are split into parts, so no task
-holds an unbounded list.  A query walks a neighbour graph of the centroids in
-memory, keeps the lists whose distance is within a ratio of the nearest one, and
-is compared with their members; scores are exact inner products in double
-precision of the original vectors.
+"""Nearest neighbours by largest inner product, over lists of similar vectors.
+
+Vectors are grouped around centroids fitted on a bounded sample.  A member's
+score is at most its centroid's score plus the query's length times the list's
+radius, so a list is passed over only when that bound is below the worst of the
+``k`` + 1 best scores that the query already has.  Every other list is compared,
+so no neighbour is lost.  Clustered vectors leave few lists to compare; vectors
+without clusters are all compared, by matrix products.
+
+A query's first bound comes from the sample.  The members are then searched in
+shares that grow by ``GROWTH``, and each share raises the bound for the next, so
+a query has few candidates however large the table is.  Queries travel to the
+tasks in blocks of bounded size.  Candidates are chosen in single precision with
+a margin for its rounding; scores are exact inner products in double precision
+of the original vectors.
 
 Equal vectors score alike and ties go to the smaller id, so of each distinct
 vector only the ``k`` + 1 smallest ids can ever be returned; only those are
-indexed, and equal queries are searched once.
+searched, and equal queries are searched once.
 
 Vectors that are null, zero, or hold null or non-finite components take no
 part, nor do vectors of another length than most.  Rows without an id take no
@@ -19,73 +25,47 @@ part either; of rows that share an id and a vector one counts.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.components import stored
 
-# Rows the centroids are fitted on at most, and members that a part of a list holds.
+# Rows that the centroids and the first bounds are taken from at most.
 SAMPLE_ROWS = 20_000
-LIST_ROWS = 512
-MAX_LISTS = 16_384
-# Lists per vector and query, within a ratio of the nearest centroid's distance.
-COPIES, COPY_RATIO = 4, 1.1
-PROBES, PROBE_RATIO = 48, 1.6
-_NEIGHBOURS, _BEAM = 24, 96
-
-
-class Lists(NamedTuple):
-    """Centroids and, for each, the nearest others."""
-
-    centroids: np.ndarray
-    neighbours: np.ndarray
-    entries: np.ndarray
-
-    def distances(self, x: np.ndarray, to: np.ndarray) -> np.ndarray:
-        """Distance of each vector to its own row of centroids."""
-        return np.linalg.norm(self.centroids[to] - x[:, None], axis=2)
-
-    def search(self, x: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centroids found by walking the graph: ids and distances, nearest first."""
-        beam = min(_BEAM, len(self.centroids))
-        near = np.repeat(self.entries[None], len(x), axis=0)
-        distance = self.distances(x, near)
-        while True:
-            best = np.take_along_axis(near, distance.argsort(axis=1)[:, :8], axis=1)
-            options = np.sort(np.concatenate([near, self.neighbours[best].reshape(len(x), -1)], axis=1), axis=1)
-            d = self.distances(x, options)
-            d[:, 1:][options[:, 1:] == options[:, :-1]] = np.inf
-            order = d.argsort(axis=1, kind="stable")[:, :beam]
-            new, new_distance = np.take_along_axis(options, order, axis=1), np.take_along_axis(d, order, axis=1)
-            if new.shape == near.shape and np.array_equal(new, near):
-                return near[:, :count], distance[:, :count]
-            near, distance = new, new_distance
-
-
-def fit_lists(sample: np.ndarray, count: int, rounds: int = 8) -> Lists:
-    """Balanced k-means: a centroid's distance grows with its share of the sample."""
+# Members of a list on average, until there are MAX_LISTS.
+LIST_ROWS = 256
+MAX_LISTS = 4096
+# Members per task, and members and queries that one matrix product compares.
+TASK_ROWS = 20_000
+SLAB_ROWS = 512
+BLOCK_QUERIES, BLOCK_VALUES = 32_768, 4_000_000
+# How much larger each share of the members is than all before it.
+GROWTH = 8
+_PLACES = 1 << 30
+
+
+def nearest_centroids(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    half = (centroids**2).sum(axis=1) / 2
+    slabs = [(half - x[low : low + SLAB_ROWS] @ centroids.T).argmin(axis=1) for low in range(0, len(x), SLAB_ROWS)]
+    return np.concatenate(slabs) if slabs else np.zeros(0, np.int64)
+
+
+def fit_centroids(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
+    """Centroids of the sample by k-means."""
     rng = np.random.default_rng(17)
-    sample = sample.astype(np.float64)
     centroids = sample[rng.choice(len(sample), min(count, len(sample)), replace=False)].copy()
-    penalty = np.zeros(len(centroids))
     for _ in range(rounds):
-        distance = (centroids**2).sum(axis=1) - 2 * sample @ centroids.T
-        nearest = (distance + penalty).argmin(axis=1)
-        sizes = np.bincount(nearest, minlength=len(centroids))
+        near = nearest_centroids(sample, centroids)
+        sizes = np.bincount(near, minlength=len(centroids))
         sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest, sample)
+        np.add.at(sums, near, sample)
         full = sizes > 0
         centroids[full] = sums[full] / sizes[full, None]
-        penalty += 0.05 * distance.std() * (sizes / max(1, sizes.mean()) - 1).clip(-1, 1)
-    apart = (centroids**2).sum(axis=1) - 2 * centroids @ centroids.T
-    neighbours = apart.argsort(axis=1)[:, : _NEIGHBOURS + 1]
-    entries = rng.choice(len(centroids), min(16, len(centroids)), replace=False)
-    return Lists(centroids, neighbours, entries)
+    return centroids
 
 
 def _usable(vector: Column) -> Column:
@@ -93,17 +73,31 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.stack([np.asarray(v) for v in column.to_numpy(zero_copy_only=False)])
+def _matrix(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    x = x.astype(np.float64)
+    return (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+
 
+def exact_scores(queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Inner products of rows in double precision, each summed in the same order."""
+    slabs = [slice(low, low + 65_536) for low in range(0, len(queries), 65_536)]
+    return np.concatenate([np.zeros(0), *((members[s].astype(np.float64) * queries[s]).sum(axis=1) for s in slabs)])
 
-def exact_scores(query: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Inner products in double precision, each summed in the same order."""
-    return (members.astype(np.float64) * query.astype(np.float64)).sum(axis=1)
+
+def _runs(lists: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges of equal lists, of ``SLAB_ROWS`` at most."""
+    cuts = [0, *(np.flatnonzero(lists[1:] != lists[:-1]) + 1).tolist(), len(lists)]
+    return [(low, min(low + SLAB_ROWS, b)) for a, b in zip(cuts, cuts[1:], strict=False) for low in range(a, b, SLAB_ROWS)]
 
 
 def nearest(embeddings: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
-    """query_id, rank, vec_id, score: the ``k`` nearest rows found for each query row, itself excluded."""
+    """query_id, rank, vec_id, score: the ``k`` nearest rows of each query row, itself excluded."""
     usable = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>").alias("vector"), is_query.alias("asks")).where(
         F.col("vec_id").isNotNull() & _usable(F.col("vector"))
     )
@@ -112,75 +106,102 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         return usable.select(
             F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")
         )
+    size = length.n
     alike = Window.partitionBy("key").orderBy("vec_id")
     vectors = stored(
-        usable.where(F.size("vector") == length.n)
+        usable.where(F.size("vector") == size)
         .withColumn("key", F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
     )
     first = vectors.select("key", "vec_id", "vector").distinct().withColumn("n", F.row_number().over(alike)).where(F.col("n") <= k + 1)
-    queries = vectors.where("asks").select("key", F.col("vec_id").alias("query_id")).distinct()
-    asked = vectors.where("asks").groupBy("key").agg(F.first("vector").alias("vector"))
-
-    rows = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
-    sample = np.stack(sample.to_list())
-    # Adding a component that makes all norms equal turns the largest inner product into the nearest point.
-    largest = float(vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda a, v: a + v * v))).first()[0]) ** 0.5
-    largest = max(largest, float(np.linalg.norm(sample.astype(np.float64), axis=1).max()))
-
-    def lifted(x: np.ndarray) -> np.ndarray:
-        x = x.astype(np.float64) / largest
-        return np.concatenate([x, np.sqrt(np.clip(1 - (x * x).sum(axis=1, keepdims=True), 0, None))], axis=1)
+    queries = vectors.where("asks").select(F.col("key")["col1"].alias("asked"), F.col("vec_id").alias("query_id")).distinct()
+
+    squares = F.aggregate("vector", F.lit(0.0), lambda a, v: a + v.cast("double") * v.cast("double"))
+    rows, largest = vectors.agg(F.count("*"), F.sqrt(F.max(squares))).first()
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("vec_id", "vector").distinct().toArrow()
+
+    def scaled(x: np.ndarray) -> np.ndarray:
+        return (x.astype(np.float64) / largest).astype(np.float32)
+
+    sample = scaled(_matrix(sample.column("vector"), size))
+    centroids = fit_centroids(sample, int(np.clip(rows // LIST_ROWS, 1, MAX_LISTS)))
+    # Single-precision scores of vectors no longer than 1 are off by less than this.
+    margin = (size + 8) * 2.0**-23
+
+    def assign(batches):
+        for batch in batches:
+            near = nearest_centroids(scaled(_matrix(batch.column("vector"), size)), centroids)
+            yield pa.RecordBatch.from_arrays([pa.array(near.astype(np.int32)), *batch.columns], ["list", *batch.schema.names])
+
+    def bound(batches):
+        """Each query with the worst of its best scores in the sample."""
+        for batch in batches:
+            x = _unit(_matrix(batch.column("vector"), size))
+            floor = np.full(len(x), -np.inf)
+            for low in range(0, len(x) if len(sample) > k else 0, SLAB_ROWS):
+                score = x[low : low + SLAB_ROWS] @ sample.T
+                floor[low : low + SLAB_ROWS] = np.partition(score, len(sample) - k - 1, axis=1)[:, len(sample) - k - 1] - margin
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(floor)], [*batch.schema.names, "floor"])
+
+    tasks = max(embeddings.sparkSession.sparkContext.defaultParallelism, rows // TASK_ROWS)
+    members = stored(
+        first.select("vec_id", "vector").mapInArrow(assign, "list int, vec_id long, vector array<float>")
+        .repartitionByRange(tasks, "list", "vec_id").sortWithinPartitions("list")
+    )
+    asked = stored(
+        vectors.where("asks").groupBy(F.col("key")["col1"].alias("asked")).agg(F.first("vector").alias("vector"))
+        .mapInArrow(bound, "asked long, vector array<float>, floor double")
+    )
 
-    lists = fit_lists(lifted(sample), int(np.clip(rows // (LIST_ROWS // 4), 1, MAX_LISTS)))
+    def search(ids: np.ndarray, wanted: np.ndarray, floor: np.ndarray):
+        """The members that score at least ``floor``, and of each batch the best ``k`` + 1 per query."""
 
-    def assign(column: str, count: int, ratio: float, query: bool):
         def run(batches):
+            unit, least = _unit(wanted), (floor - margin).astype(np.float32)
             for batch in batches:
-                for low in range(0, batch.num_rows, 256):
-                    part = batch.slice(low, 256)
-                    x = _matrix(part.column("vector"))
-                    if query:  # a query's own length does not matter
-                        x = np.pad(x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True), ((0, 0), (0, 1)))
-                    found, distance = lists.search(x if query else lifted(x), count)
-                    row, place = np.nonzero(distance <= np.maximum(distance[:, :1] * ratio, 1e-9))
-                    columns = [part.column(c).take(pa.array(row)) for c in (column, "vector")]
-                    yield pa.RecordBatch.from_arrays([pa.array(found[row, place].astype(np.int32)), *columns], ["list", column, "vector"])
+                vector, vec_id = _matrix(batch.column("vector"), size), batch.column("vec_id").to_numpy()
+                x, lists = scaled(vector), batch.column("list").to_numpy()
+                found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+                for a, b in _runs(lists):
+                    centre = centroids[lists[a]]
+                    radius = np.linalg.norm(x[a:b] - centre, axis=1).max() + margin
+                    open_ = np.flatnonzero(unit @ centre + radius >= least)
+                    if not len(open_):
+                        continue
+                    score = x[a:b] @ unit[open_].T
+                    row, column = np.divmod(np.flatnonzero(score >= least[open_]), len(open_))
+                    row, who = a + row, open_[column]
+                    found.append((who, vec_id[row], exact_scores(wanted[who], vector[row])))
+                who, near, score = (np.concatenate(c) for c in zip(*found, strict=True))
+                order = np.lexsort((near, -score, who))
+                who = who[order]
+                order = order[np.arange(len(who)) - np.searchsorted(who, who) <= k]
+                who = np.concatenate([f[0] for f in found])[order]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[who]), pa.array(near[order]), pa.array(score[order])], ["asked", "vec_id", "score"])
 
         return run
 
-    members = stored(
-        first.select("vec_id", "vector").mapInArrow(assign("vec_id", COPIES, COPY_RATIO, False), "list int, vec_id long, vector array<float>")
-    )
-    parts = members.groupBy("list").agg(F.ceil(F.count("*") / LIST_ROWS).cast("int").alias("parts"))
-    placed = members.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-    probing = (
-        asked.select(F.xxhash64("vector").alias("asked"), "vector")
-        .mapInArrow(assign("asked", PROBES, PROBE_RATIO, True), "list int, asked long, vector array<float>")
-        .join(parts, "list")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(left) and len(right):
-            left = left.sort_values("vec_id")
-            ids, x = left["vec_id"].to_numpy(), np.stack(left["vector"].to_list())
-            for asked, vector in zip(right["asked"], right["vector"], strict=True):
-                score = exact_scores(np.asarray(vector), x)
-                best = np.argsort(-score, kind="stable")[: k + 1]
-                found.append(pd.DataFrame({"asked": asked, "vec_id": ids[best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"asked": [], "vec_id": [], "score": []})
-
-    near = (
-        placed.select("list", "part", "vec_id", "vector").groupBy("list", "part")
-        .cogroup(probing.select("list", "part", "asked", "vector").groupBy("list", "part"))
-        .applyInPandas(compare, "asked long, vec_id long, score double")
-    )
     by_score = [F.desc("score"), F.col("vec_id")]
-    best = near.distinct().withColumn("n", F.row_number().over(Window.partitionBy("asked").orderBy(*by_score)))
-    answers = queries.withColumn("asked", F.col("key")["col1"]).join(best.where(F.col("n") <= k + 1).drop("n"), "asked")
-    ranked = answers.where("vec_id != query_id").withColumn(
+    place = F.pmod(F.xxhash64(F.lit(2), "vec_id"), F.lit(_PLACES))
+    blocks = -(-asked.count() // min(BLOCK_QUERIES, max(1, BLOCK_VALUES // size))) or 1
+    answers = []
+    for block in range(blocks):
+        part = asked.where(F.pmod(F.xxhash64("asked"), F.lit(blocks)) == block).orderBy("asked").toArrow()
+        ids, wanted = part.column("asked").to_numpy(), _matrix(part.column("vector"), size)
+        floor, best = part.column("floor").to_numpy().copy(), None
+        scale = np.linalg.norm(wanted.astype(np.float64), axis=1) * largest
+        low, high = 0, SAMPLE_ROWS * GROWTH * _PLACES // rows
+        while low < _PLACES:
+            near = members.where((place >= low) & (place < high)).mapInArrow(search(ids, wanted, floor), "asked long, vec_id long, score double")
+            near = near if best is None else best.unionByName(near)
+            ranked = near.distinct().withColumn("n", F.row_number().over(Window.partitionBy("asked").orderBy(*by_score)))
+            best = stored(ranked.where(F.col("n") <= k + 1).drop("n"))
+            low, high = high, high * GROWTH
+            if low < _PLACES:
+                worst = best.groupBy("asked").agg(F.min("score").alias("score"), F.count("*").alias("n")).where(F.col("n") > k).toArrow()
+                at = np.searchsorted(ids, worst.column("asked").to_numpy())
+                floor[at] = np.maximum(floor[at], worst.column("score").to_numpy() / scale[at])
+        answers.append(best)
+    ranked = queries.join(reduce(DataFrame.unionByName, answers), "asked").where("vec_id != query_id").withColumn(
         "rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*by_score))
     )
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -228,6 +229,16 @@ def test_nearest_against_all_pairs(spark):
     assert nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_no_neighbour_is_lost_among_many_lists(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(25_000, 48)).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = nearest(table, F.col("vec_id") % 250 == 0, k=10).toPandas().sort_values(["query_id", "rank"])
+    score = vectors[::250].astype(np.float64) @ vectors.T.astype(np.float64)
+    score[np.arange(100), np.arange(0, len(vectors), 250)] = -np.inf
+    assert (found.vec_id.to_numpy().reshape(100, 10) == np.argsort(-score, axis=1)[:, :10]).all()
+
+
 # --- packing
 
 
