@@ -120,11 +120,20 @@ class NoticeSearch:
         for i, (low, high) in last.items():
             yield i, low, high
 
+    def matches(self, i: int, text: str, low: int, high: int) -> Iterator[regex.Match]:
+        """All matches of a notice in a region: the closest one, then those before and after it."""
+        left = [(low, high)]
+        while left:
+            low, high = left.pop()
+            if match := self.patterns[i].search(text, low, high):
+                yield match
+                left += [(low, match.start()), (match.end(), high)]
+
     def find(self, text: str) -> list[Found]:
         """All notices of a text of single-spaced words."""
         found = []
         for i, low, high in self.regions(text):
-            for match in self.patterns[i].finditer(text, low, min(high, len(text))):
+            for match in self.matches(i, text, low, min(high, len(text))):
                 inner = match.group().strip()
                 start = text.count(" ", 0, match.start() + match.group().find(inner))
                 found.append(Found(self.notices[i].label, start, inner.count(" ") + 1, sum(match.fuzzy_counts)))

@@ -301,3 +301,9 @@ def test_license_phrases_and_altered_notices(spark):
     assert found[1].notices[0].edits == 3
     assert found[2].labels == ""
     assert 0 < found[1].score < 1 == found[0].score
+
+
+def test_altered_notices_side_by_side_are_all_found(spark):
+    text = "released under the mit licence released under the mit license released under teh mit license"
+    found = scan_licenses(documents(spark, [text])).first()
+    assert [(n.start, n.words, n.edits) for n in found.notices] == [(0, 5, 1), (5, 5, 0), (10, 5, 2)]
