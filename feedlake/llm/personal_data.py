@@ -6,7 +6,8 @@ over word-shape features finds spellings that the patterns miss, such as
 ``(212) 555-0142`` or ``jane @ mail.example.com``.  It is trained from a small
 labelled table, decoded by Viterbi in numpy batches, and adds spans that do not
 touch those of the patterns.  A span must hold a digit or an @, so the chain
-runs over the stretches of words around those; all of a text is searched.
+runs over the stretches of words around those, which grow while a span may go on
+beyond them; all of a text is searched.
 
 Null and empty texts hold nothing.  Repeated rows are searched each.
 """
@@ -36,8 +37,11 @@ _NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _NOT_DIGITS = re.compile(r"[^0-9]")
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 _MARKED = re.compile("[0-9@]+")
-# Characters of text on both sides of a digit or @ that the chain sees.
+# Characters of text on both sides of a digit or @ that the chain sees at least.
 _CONTEXT = 32
+# Tokens at a cut whose labels may depend on what follows it.
+_EDGE = 3
+_REST_OF_WORD = re.compile(r"\S*")
 
 
 class Span(NamedTuple):
@@ -253,36 +257,63 @@ def viterbi(chain: Chain, sequences: list[np.ndarray]) -> list[np.ndarray]:
     return [row[:k] for row, k in zip(labels, lengths, strict=True)]
 
 
+def _word_start(text: str, at: int) -> int:
+    while at > 0 and not text[at - 1].isspace():
+        at -= 1
+    return max(at, 0)
+
+
+def _word_end(text: str, at: int) -> int:
+    return _REST_OF_WORD.match(text, at).end()
+
+
 def stretches(text: str) -> list[tuple[int, int]]:
-    """Ranges of a text around its words with a digit or an @; near ones are joined."""
+    """Ranges of whole words around those with a digit or an @; near ones are joined."""
     found: list[list[int]] = []
     for m in _MARKED.finditer(text):
         low, high = max(0, m.start() - _CONTEXT), m.end() + _CONTEXT
-        if found and low <= found[-1][1]:
-            found[-1][1] = high
-        else:
-            found.append([low, high])
-    return [(a, min(b, len(text))) for a, b in found]
+        if not found or low > found[-1][1]:
+            found.append([_word_start(text, low), 0])
+        if high > found[-1][1]:
+            found[-1][1] = _word_end(text, high)
+    return [(a, b) for a, b in found]
 
 
 def chain_spans(chain: Chain, texts: list[str]) -> list[list[Span]]:
     """Spans that the chain finds in each text."""
     spans: list[list[Span]] = [[] for _ in texts]
-    pending = [(i, a, text[a:b]) for i, text in enumerate(texts) for a, b in stretches(text)]
-    # Similar lengths together, so that batches hold little padding.
-    pending.sort(key=lambda p: len(p[2]))
-    for low in range(0, len(pending), 256):
-        batch = pending[low : low + 256]
-        read = [shape_features(stretch) for _, _, stretch in batch]
-        for (i, base, stretch), (ranges, _), labels in zip(batch, read, viterbi(chain, [f for _, f in read]), strict=True):
-            for at in np.flatnonzero(labels % 2):
-                last = at
-                while last + 1 < len(labels) and labels[last + 1] == labels[at] + 1:
-                    last += 1
-                a, b = ranges[at][0], ranges[last][1]
-                if _plausible(kind := KINDS[labels[at] // 2], stretch[a:b]):
-                    spans[i].append(Span(kind, base + a, base + b))
-    return spans
+    pending = [(i, a, b) for i, text in enumerate(texts) for a, b in stretches(text)]
+    while pending:
+        # Similar lengths together, so that batches hold little padding.
+        pending.sort(key=lambda p: p[2] - p[1])
+        wider = []
+        for low in range(0, len(pending), 256):
+            batch = pending[low : low + 256]
+            read = [shape_features(texts[i][base:end]) for i, base, end in batch]
+            for (i, base, end), (ranges, _), labels in zip(batch, read, viterbi(chain, [f for _, f in read]), strict=True):
+                text, size = texts[i], end - base
+                before, after = base > 0 and labels[:_EDGE].any(), end < len(text) and labels[-_EDGE:].any()
+                if before or after:
+                    wider.append((i, _word_start(text, base - size) if before else base, _word_end(text, end + size) if after else end))
+                    continue
+                for at in np.flatnonzero(labels % 2):
+                    last = at
+                    while last + 1 < len(labels) and labels[last + 1] == labels[at] + 1:
+                        last += 1
+                    a, b = base + ranges[at][0], base + ranges[last][1]
+                    if _plausible(kind := KINDS[labels[at] // 2], text[a:b]):
+                        spans[i].append(Span(kind, a, b))
+        pending = wider
+    return [_apart(found) for found in spans]
+
+
+def _apart(spans: list[Span]) -> list[Span]:
+    """The spans without those that overlap an earlier or longer one: stretches that grew may share some."""
+    found: list[Span] = []
+    for span in sorted(spans, key=lambda s: (s.start, -s.end)):
+        if not found or span.start >= found[-1].end:
+            found.append(span)
+    return found
 
 
 def find_spans(texts: list[str], chain: Chain) -> tuple[list[list[Span]], list[list[Span]]]:

@@ -289,6 +289,13 @@ def test_personal_data_spans(spark, chain):
     assert clean[2].n_chars == len(clean[2].text)
 
 
+def test_long_spaced_addresses_are_found_whole(spark, chain):
+    # Made-up addresses under a reserved name.
+    addresses = [f"jane @ mail.{'.'.join(['department', 'laboratory', 'university'] * n)}.example.com" for n in (1, 2, 9)]
+    found = redact_documents(documents(spark, [f"write to {a} or call" for a in addresses]), chain).collect()
+    assert [r.text for r in found] == ["write to [email] or call"] * 3
+
+
 def test_license_phrases_and_altered_notices(spark):
     texts = [
         "CC-BY cc by, cc BY", "Relased under teh MIT License.", "nothing here", "GNU General   Public\nLicense",
