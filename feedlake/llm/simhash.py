@@ -31,6 +31,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feedlake.llm.components import components, stored
 
@@ -40,6 +41,8 @@ SAMPLE_ROWS = 4096
 # Relative cost of a shuffled row and of a comparison within a bucket.
 _ROW_COST, _PAIR_COST = 100, 1
 _PAIRWISE = 24
+# Column that holds the fingerprint beside those of the documents.
+_ADDED = "__simhash"
 
 
 def shingle_hashes(text: bytes, shingle: int) -> list[int]:
@@ -68,8 +71,8 @@ def majority_bits(hashes: np.ndarray) -> int:
     return int.from_bytes(np.packbits(bits, axis=1, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """doc_id, fingerprint (as a signed long) of every row."""
+def with_fingerprint(documents: DataFrame, shingle: int, name: str) -> DataFrame:
+    """The documents with their fingerprint (as a signed long) in a further column."""
 
     def run(batches):
         for batch in batches:
@@ -78,9 +81,15 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
                 majority_bits(np.array(shingle_hashes(t.as_py(), shingle), np.uint64)) for t in texts
             )
             values = np.fromiter(found, np.uint64, len(texts)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], [*batch.schema.names, name])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return documents.mapInArrow(run, StructType([*documents.schema, StructField(name, LongType())]))
+
+
+def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
+    """doc_id, fingerprint (as a signed long) of every row."""
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return with_fingerprint(texts, shingle, "fingerprint").drop("text")
 
 
 class Probe(NamedTuple):
@@ -234,12 +243,17 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return listed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
 
 
+def linked_fingerprints(found: DataFrame, max_bits: int) -> DataFrame:
+    """fingerprint, first_id (its smallest doc_id), root (the same throughout a component)."""
+    distinct = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = components(links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """doc_id, fingerprint (16 hex digits), component_id (smallest linked doc_id) per row."""
     found = stored(fingerprints(documents, shingle))
-    distinct = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = components(links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
-    linked = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    linked = linked_fingerprints(found, max_bits)
     first = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_fingerprint = linked.join(first, "root").select("fingerprint", "component_id")
     return found.join(by_fingerprint, "fingerprint").select(
@@ -250,15 +264,20 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
 def keep_one_per_group(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents without their near duplicates, with all their columns.
 
-    Of each component the document with the smallest doc_id stays.  Rows that
-    share an id are one document: at most one of them stays.  Rows without an
-    id cannot be told apart by it and stay.
+    Of each component the document with the smallest doc_id stays, and of its
+    texts under that id the one with the smallest fingerprint.  Rows that share an
+    id but are not linked are judged apart.  Rows without an id cannot be told
+    apart by it and stay.
     """
-    ids = near_duplicates(documents, shingle, max_bits).where("doc_id is not null")
-    ids = stored(ids.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n")))
-    kept = documents.join(ids.where("first < doc_id").select("doc_id"), "doc_id", "left_anti")
-    repeated = ids.where("n > 1 and first = doc_id").select("doc_id")
+    found = stored(fingerprints(documents, shingle))
+    linked = linked_fingerprints(found, max_bits).where("first_id is not null")
+    first = linked.groupBy("root").agg(F.min(F.struct(F.col("first_id").alias("doc_id"), "fingerprint")).alias("first"))
+    chosen = stored(first.select("first.doc_id", F.col("first.fingerprint").alias(_ADDED)))
+    ids = found.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+    ids = stored(ids.join(chosen.select("doc_id", F.lit(True).alias("stays")).distinct(), "doc_id", "left"))
+    kept = documents.join(ids.where("stays is null").select("doc_id"), "doc_id", "left_anti")
+    repeated = ids.where("n > 1 and stays").select("doc_id")
     once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(
-        documents.columns
-    )
+    several = with_fingerprint(kept.join(repeated, "doc_id", "left_semi"), shingle, _ADDED)
+    several = several.join(chosen, ["doc_id", _ADDED], "left_semi").dropDuplicates(["doc_id", _ADDED])
+    return once.select(documents.columns).unionByName(several.select(documents.columns))

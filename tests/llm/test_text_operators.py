@@ -164,6 +164,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in keep_one_per_group(docs).collect()) == [0, 1, 2]
 
 
+def test_unlike_texts_under_one_id_are_judged_apart(spark):
+    rng = random.Random(8)
+    old, new, other = (sentence(rng, 100) for _ in range(3))
+    rows = [(1, old), (5, old), (5, new), (5, new), (5, other), (7, new)]
+    docs = spark.createDataFrame([(i, t, 1, "x", 0) for i, t in rows], DOCUMENTS)
+    assert sorted((r.doc_id, r.text) for r in keep_one_per_group(docs).collect()) == sorted([(1, old), (5, new), (5, other)])
+
+
 # --- chat
 
 
