@@ -5,11 +5,13 @@ it still matches when an ignored word was replaced.  The benchmark's seeds are
 joined with the seeds of every document inside the tasks; around each hit the
 item is laid over the document and compared word by word.  A document holds an
 item when, in some stretch of ``WINDOW`` words (the whole item, if shorter), at
-least ``SIMILARITY`` of the words agree.
+least ``SIMILARITY`` of the words agree.  An item of fewer than ``SHORT`` words is
+cut into one piece more than it may have replaced words, so a piece stays intact
+in every match; those pieces are its seeds too.
 
 The benchmark travels to the tasks in blocks of bounded size, one pass over the
 documents per block.  Words are runs of letters and digits; A-Z equal a-z.
-Null and empty texts, and items shorter than the shortest mask, match nothing.
+Null and empty texts match nothing.
 Repeated document rows are reported each.
 """
 
@@ -28,6 +30,8 @@ from feedlake.llm.words import Words, mix, slabs, utf8, within_rows, words
 
 # Word positions that each mask keeps.
 MASKS = ((0, 1, 3, 4, 5), (0, 3, 7, 8, 9), (0, 1, 5, 7, 9))
+# Items of fewer words are also found by their pieces.
+SHORT = 12
 WINDOW = 25
 SIMILARITY = 0.8
 # Benchmark text that one pass holds in memory.
@@ -36,9 +40,9 @@ _FILTER_BITS = 22
 LEAKS = "doc_id long, item_id long, first_word long, n_words int, n_equal int"
 
 
-def seeds(found: Words):
+def seeds(found: Words, masks: tuple):
     """(seed, position) of all texts, for one mask after the other."""
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(masks):
         at = within_rows(found, mask[-1] + 1)
         h = np.full(len(at), number + 1, np.uint64)
         for offset in mask:
@@ -54,6 +58,7 @@ class Index(NamedTuple):
     seeds: np.ndarray
     positions: np.ndarray
     rows: np.ndarray  # item of each position
+    masks: tuple  # those of the seeds
 
     def filter(self) -> np.ndarray:
         table = np.zeros(1 << _FILTER_BITS, bool)
@@ -61,17 +66,36 @@ class Index(NamedTuple):
         return table
 
 
+def short_pieces(items: Words) -> dict[int, list[int]]:
+    """Positions of the pieces of all short items, by their number of words."""
+    found: dict[int, list[int]] = {}
+    sizes = np.diff(items.rows)
+    for row in np.flatnonzero((sizes > 0) & (sizes < SHORT)):
+        n, start = int(sizes[row]), int(items.rows[row])
+        replaced = n - math.ceil(SIMILARITY * n)
+        cuts = [n * i // (replaced + 1) for i in range(replaced + 2)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            found.setdefault(b - a, []).append(start + a)
+    return found
+
+
 def index(item_ids: list, texts: list) -> Index:
     items = words(*utf8(pa.array(texts, pa.string())))
-    found, at = (np.concatenate(x) for x in zip(*seeds(items), strict=True))
+    pieces = short_pieces(items)
+    masks = (*MASKS, *(tuple(range(n)) for n in sorted(pieces)))
+    listed = []
+    for mask, (seed, at) in zip(masks, seeds(items, masks), strict=True):
+        used = slice(None) if mask in MASKS else np.isin(at, pieces[len(mask)])
+        listed.append((seed[used], at[used]))
+    found, at = (np.concatenate(x) for x in zip(*listed, strict=True))
     order = np.argsort(found, kind="stable")
-    return Index(item_ids, items, found[order], at[order], items.row_of())
+    return Index(item_ids, items, found[order], at[order], items.row_of(), masks)
 
 
 def _candidates(found: Words, known: Index, table: np.ndarray) -> np.ndarray:
     """Distinct (text, item, word of the text on which the item's first word falls)."""
     row, parts = found.row_of(), []
-    for seed, at in seeds(found):
+    for seed, at in seeds(found, known.masks):
         hit = np.flatnonzero(table[seed >> np.uint64(64 - _FILTER_BITS)])
         low = np.searchsorted(known.seeds, seed[hit])
         count = np.searchsorted(known.seeds, seed[hit], "right") - low

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from feedlake.llm.chat import format_conversations, formatted_digests, read_turns
-from feedlake.llm.decontaminate import drop_leaked, leaks
+from feedlake.llm.decontaminate import drop_leaked, index, leaks, leaks_in
 from feedlake.llm.licenses import scan_licenses
 from feedlake.llm.nearest import nearest
 from feedlake.llm.packing import pack
@@ -24,6 +26,7 @@ from feedlake.llm.quality import quality
 from feedlake.llm.simhash import keep_one_per_group, near_duplicates
 from feedlake.llm.toxicity import drop_toxic, toxicity
 from feedlake.llm.url_rules import Rule, judge_urls
+from feedlake.llm.words import utf8, words
 
 DOCUMENTS = "doc_id long, text string, label int, fingerprint string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int, text string"
@@ -129,6 +132,16 @@ def test_leaks_tolerate_replaced_words(spark):
     assert {r.doc_id for r in drop_leaked(docs, benchmark).collect()} == {6, 7, 8, 9}
 
 
+def test_short_items_are_found_with_every_word_replaced_that_may_be():
+    for n in range(1, 16):
+        item = [f"word{i}" for i in range(n)]
+        known = index([7], [" ".join(item)])
+        for places in combinations(range(n), n - math.ceil(0.8 * n)):
+            text = " ".join(["before", *("replaced" if i in places else w for i, w in enumerate(item)), "after"])
+            found = leaks_in(words(*utf8(pa.array([text]))), known, known.filter())
+            assert found == [(0, 7, 1, n, n - len(places))], (n, places)
+
+
 # --- near duplicates
 
 
