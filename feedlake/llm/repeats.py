@@ -179,22 +179,22 @@ def _windows(asked: DataFrame, window: int) -> DataFrame:
 def repeated_windows(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     """doc, version, found: for each text with repeated windows, the runs of them."""
     seeds = _seeds(texts, window, anchor)
-    shared = seeds.groupBy("anchor").agg(
-        F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("alike")
-    ).where("n > 1").select("anchor", "alike")
+    shared = seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     seeded = stored(seeds.join(shared, "anchor"))
-    differing = seeded.where("not alike")
-    kinds = differing.groupBy("anchor", "content").agg(
+    kinds = seeded.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "version", "first", "windows")).alias("one")
     )
-    copied = differing.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
-    whole = seeded.where("alike").unionByName(copied).select("doc", "version", "first", "windows")
+    copied = kinds.where("n > 1").select("anchor", "content")
+    whole = seeded.join(copied, ["anchor", "content"]).select("doc", "version", "first", "windows")
 
-    # One stretch of each kind is extended from its anchor, window by window.
-    asked = kinds.select("one.*", "anchor", (F.col("n") == 1).alias("single")).groupBy("doc", "version").agg(
+    # Where stretches around one anchor differ, one of each kind is extended, window by window.
+    differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    asked = kinds.join(differing, "anchor").select("one.*", "anchor", (F.col("n") == 1).alias("single"))
+    asked = asked.groupBy("doc", "version").agg(
         F.collect_list(F.struct("first", "windows", "single", "anchor")).alias("asked")
     )
-    windows = stored(_windows(texts.join(asked, ["doc", "version"]), window))
+    # The texts keep all their columns here, so that they are shuffled once for this join and the last.
+    windows = _windows(texts.join(asked, ["doc", "version"]), window)
     again = windows.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     extended = windows.where("single").join(again, ["anchor", "content"]).select(
         "doc", "version", "first", F.lit(1).cast("long").alias("windows")
