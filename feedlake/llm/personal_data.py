@@ -9,14 +9,17 @@ touch those of the patterns.  A span must hold a digit or an @, so the chain
 runs over the stretches of words around those, which grow while a span may go on
 beyond them; all of a text is searched.
 
-Null and empty texts hold nothing.  Repeated rows are searched each.
+Null and empty texts hold nothing.  Repeated rows are searched each.  Time and memory
+grow with the length of a text, whatever runs of digits or characters it holds.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +27,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -32,8 +34,11 @@ PATTERNS = {
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-# A character without which a pattern cannot match.
-_NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+# The same addresses, found without trying every start within a long run of characters:
+# an e-mail address from its @ to both sides, an IP address from the first digit of a run.
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _NOT_DIGITS = re.compile(r"[^0-9]")
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 _MARKED = re.compile("[0-9@]+")
@@ -41,6 +46,8 @@ _MARKED = re.compile("[0-9@]+")
 _CONTEXT = 32
 # Tokens at a cut whose labels may depend on what follows it.
 _EDGE = 3
+# Characters that the chain labels at once, unless one stretch has more.
+_BATCH_CHARS = 200_000
 _REST_OF_WORD = re.compile(r"\S*")
 
 
@@ -59,7 +66,8 @@ def _valid(kind: str, match: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match.split("."))
+        parts = [p.lstrip("0") or "0" for p in match.split(".")]
+        return all(len(p) <= 3 and int(p) <= 255 for p in parts)
     digits = _NOT_DIGITS.sub("", match)
     return 10 <= len(digits) <= 15 if kind == "phone" else 14 <= len(digits) <= 19 and luhn(digits)
 
@@ -74,18 +82,30 @@ def _plausible(kind: str, match: str) -> bool:
     return 7 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and luhn(digits)
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Ranges that the e-mail pattern matches."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < at and (domain := _DOMAIN.match(text, at)):
+            end = domain.end()
+            yield start, end
+        at = text.find("@", max(at + 1, end))
+
+
+def _matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Ranges that the kind's pattern matches, in time that grows with the text alone."""
+    if kind == "email":
+        return _addresses(text)
+    return (m.span() for m in (_IP if kind == "ip" else PATTERNS[kind]).finditer(text))
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, by start, then kind."""
-    return sorted(
-        (
-            Span(kind, *m.span())
-            for kind, pattern in PATTERNS.items()
-            if _NEEDED[kind] in text
-            for m in pattern.finditer(text)
-            if _valid(kind, m.group())
-        ),
-        key=_order,
-    )
+    found = (Span(kind, a, b) for kind in PATTERNS for a, b in _matches(kind, text) if _valid(kind, text[a:b]))
+    return sorted(found, key=_order)
 
 
 def _order(span: Span) -> tuple[int, int]:
@@ -149,17 +169,19 @@ def shape_features(text: str) -> tuple[list[tuple[int, int]], np.ndarray]:
     found = list(_TOKEN.finditer(text))
     shapes = ["", "", *(_shape(m.group()) for m in found), "", ""]
     gaps = [False, *(a.end() != b.start() for a, b in zip(found, found[1:], strict=False)), False]
-    rows = []
-    for i in range(len(found)):
-        a, b, c, d, e = shapes[i : i + 5]
-        left, right = gaps[i], gaps[i + 1]
-        rows.append((
-            f"0{c}", f"1{b}{left}", f"2{d}{right}", f"3{b}|{c}|{left}", f"4{c}|{d}|{right}", f"5{a}|{b}|{c}",
-            f"6{c}|{d}|{e}", f"7{b}|{c}|{d}|{left}{right}",
-        ))
+
+    def features() -> Iterator[str]:
+        for i in range(len(found)):
+            a, b, c, d, e = shapes[i : i + 5]
+            left, right = gaps[i], gaps[i + 1]
+            yield from (
+                f"0{c}", f"1{b}{left}", f"2{d}{right}", f"3{b}|{c}|{left}", f"4{c}|{d}|{right}", f"5{a}|{b}|{c}",
+                f"6{c}|{d}|{e}", f"7{b}|{c}|{d}|{left}{right}",
+            )
+
     size = 1 << _FEATURE_BITS
-    values = [[int.from_bytes(hashlib.blake2b(f.encode(), digest_size=4).digest()) % size for f in row] for row in rows]
-    return [m.span() for m in found], np.array(values, np.int64).reshape(-1, 8)
+    values = (int.from_bytes(hashlib.blake2b(f.encode(), digest_size=4).digest()) % size for f in features())
+    return [m.span() for m in found], np.fromiter(values, np.int64).reshape(-1, 8)
 
 
 def token_labels(ranges: list[tuple[int, int]], spans: Iterable[Span]) -> list[int]:
@@ -240,7 +262,7 @@ def train_chain(examples: list[tuple[str, list[Span]]], steps: int = 60, rate: f
 def viterbi(chain: Chain, sequences: list[np.ndarray]) -> list[np.ndarray]:
     """The most likely labels of each sequence of features."""
     x, lengths = _padded(sequences)
-    scores = chain.emit[x].sum(axis=2)
+    scores = sum(chain.emit[x[:, :, feature]] for feature in range(x.shape[2]))
     n, longest = scores.shape[:2]
     best, came = scores[:, 0], np.zeros((n, longest, _LABELS), np.int64)
     # Past its end a sequence stays on its best labels.
@@ -279,16 +301,24 @@ def stretches(text: str) -> list[tuple[int, int]]:
     return [(a, b) for a, b in found]
 
 
+def _alike(pending: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """Batches of ranges of similar length, which hold a bounded number of characters with their padding."""
+    batch: list[tuple[int, int, int]] = []
+    for item in sorted(pending, key=lambda p: p[2] - p[1]):
+        if len(batch) == 256 or (len(batch) + 1) * (item[2] - item[1]) > _BATCH_CHARS:
+            yield batch
+            batch = []
+        batch.append(item)
+    yield batch
+
+
 def chain_spans(chain: Chain, texts: list[str]) -> list[list[Span]]:
     """Spans that the chain finds in each text."""
     spans: list[list[Span]] = [[] for _ in texts]
     pending = [(i, a, b) for i, text in enumerate(texts) for a, b in stretches(text)]
     while pending:
-        # Similar lengths together, so that batches hold little padding.
-        pending.sort(key=lambda p: p[2] - p[1])
         wider = []
-        for low in range(0, len(pending), 256):
-            batch = pending[low : low + 256]
+        for batch in filter(None, _alike(pending)):
             read = [shape_features(texts[i][base:end]) for i, base, end in batch]
             for (i, base, end), (ranges, _), labels in zip(batch, read, viterbi(chain, [f for _, f in read]), strict=True):
                 text, size = texts[i], end - base
@@ -321,8 +351,9 @@ def find_spans(texts: list[str], chain: Chain) -> tuple[list[list[Span]], list[l
     base = [pattern_spans(text) for text in texts]
     every = []
     for known, added in zip(base, chain_spans(chain, texts), strict=True):
-        taken = [(s.start, s.end) for s in known]
-        new = [s for s in added if all(s.end <= a or s.start >= b for a, b in taken)]
+        starts, ends = [s.start for s in known], [0, *accumulate((s.end for s in known), max)]
+        # Of the known spans that start before this one ends, none reaches into it.
+        new = [s for s in added if ends[bisect_left(starts, s.end)] <= s.start]
         every.append(sorted(known + new, key=_order))
     return base, every
 

@@ -179,11 +179,12 @@ def _windows(asked: DataFrame, window: int) -> DataFrame:
 def repeated_windows(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     """doc, version, found: for each text with repeated windows, the runs of them."""
     seeds = _seeds(texts, window, anchor)
-    shared = seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Counts are stored before they are joined, so that Spark can split the rows of a frequent anchor.
+    shared = stored(seeds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     seeded = stored(seeds.join(shared, "anchor"))
-    kinds = seeded.groupBy("anchor", "content").agg(
+    kinds = stored(seeded.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "version", "first", "windows")).alias("one")
-    )
+    ))
     copied = kinds.where("n > 1").select("anchor", "content")
     whole = seeded.join(copied, ["anchor", "content"]).select("doc", "version", "first", "windows")
 
