@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.chat import format_conversations, formatted_digests, read_turns
 from feedlake.llm.decontaminate import drop_leaked, index, leaks, leaks_in
 from feedlake.llm.licenses import scan_licenses
-from feedlake.llm.nearest import nearest
+from feedlake.llm.nearest import list_count, nearest, probed_lists
 from feedlake.llm.packing import pack
 from feedlake.llm.personal_data import luhn, personal_data, redact_documents, trained_chain
 from feedlake.llm.quality import quality
@@ -250,14 +250,23 @@ def test_nearest_against_all_pairs(spark):
     assert nearest(table.limit(0), F.lit(True)).count() == 0
 
 
-def test_no_neighbour_is_lost_among_many_lists(spark):
+def test_most_neighbours_are_found_in_a_share_of_many_lists(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(25_000, 48)).astype(np.float32)
+    assert probed_lists(len(vectors)) < 0.7 * list_count(len(vectors))
     table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
     found = nearest(table, F.col("vec_id") % 250 == 0, k=10).toPandas().sort_values(["query_id", "rank"])
     score = vectors[::250].astype(np.float64) @ vectors.T.astype(np.float64)
     score[np.arange(100), np.arange(0, len(vectors), 250)] = -np.inf
-    assert (found.vec_id.to_numpy().reshape(100, 10) == np.argsort(-score, axis=1)[:, :10]).all()
+    exact, answers = np.argsort(-score, axis=1)[:, :10], found.vec_id.to_numpy().reshape(100, 10)
+    assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(exact, answers, strict=True)]) >= 0.93
+
+
+def test_a_probed_share_shrinks_as_the_table_grows():
+    shares = [probed_lists(10**n) / list_count(10**n) for n in range(2, 10)]
+    assert shares == sorted(shares, reverse=True)
+    assert shares[0] == 1
+    assert shares[-1] < 0.1
 
 
 # --- packing
