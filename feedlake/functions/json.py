@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Reader options that turn off what Spark accepts beyond the JSON standard.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # The reader's own limits would reject numbers of over 1,000 digits and strings of over 20 million characters.
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 
 _JSON_WS_THEN_BRACE = r"^[ \t\n\r]*\{"
 

@@ -181,10 +181,14 @@ def per_message(send_one: Callable[[dict], tuple[bool, str | None]]) -> Sender:
     return send
 
 
+def lost_for_good(results: DataFrame) -> DataFrame:
+    """The subscribers with a permanent failure among the delivery ``results``."""
+    return results.where(~F.col("ok") & is_permanent_failure(F.col("error"))).select("subscriber_id").distinct()
+
+
 def survivors(subscribers: DataFrame, results: DataFrame) -> DataFrame:
     """The subscribers without a permanent failure among the delivery ``results``."""
-    gone = results.where(~F.col("ok") & is_permanent_failure(F.col("error"))).select("subscriber_id").distinct()
-    return subscribers.select("subscriber_id").join(gone, "subscriber_id", "left_anti")
+    return subscribers.select("subscriber_id").join(lost_for_good(results), "subscriber_id", "left_anti")
 
 
 # Message columns that a sender gets unless it asks for fewer.
@@ -274,14 +278,23 @@ def pending_redeliveries(results: DataFrame) -> DataFrame:
 def delivery_summary_per_record(results: DataFrame) -> DataFrame:
     """Per topic record: attempts, chats tried, chats reached, chats lost for good.
     Rows must be one per attempt_id."""
-    perm = ~F.col("ok") & is_permanent_failure(F.col("error"))
-    return results.groupBy("topic", "partition", "offset").agg(
+    perm = F.coalesce(~F.col("ok") & is_permanent_failure(F.col("error")), F.lit(False))
+    record = ["topic", "partition", "offset"]
+    # One row per record and chat first, so that chats are counted without copying rows.
+    per_chat = results.groupBy(*record, "chat_id").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_distinct("chat_id").alias("chats"),
-        F.count_distinct(F.when(F.col("ok"), F.col("chat_id"))).alias("chats_ok"),
-        F.count_distinct(F.when(perm, F.col("chat_id"))).alias("chats_permanent"),
-        F.min("attempted_at").alias("first_attempt_at"),
-        F.max("attempted_at").alias("last_attempt_at"),
+        F.max(F.col("ok").cast("long")).alias("ok"),
+        F.max(perm.cast("long")).alias("permanent"),
+        F.min("attempted_at").alias("first"),
+        F.max("attempted_at").alias("last"),
+    )
+    return per_chat.groupBy(*record).agg(
+        F.sum("attempts").alias("attempts"),
+        F.count("chat_id").alias("chats"),
+        F.sum("ok").alias("chats_ok"),
+        F.sum("permanent").alias("chats_permanent"),
+        F.min("first").alias("first_attempt_at"),
+        F.max("last").alias("last_attempt_at"),
     )
 
 

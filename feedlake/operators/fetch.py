@@ -16,8 +16,12 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A failed fetch is repeated after this time.
+RETRY_AFTER = _dt.timedelta(minutes=5)
+
 RESPONSE = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -35,12 +39,18 @@ RESPONSE = T.StructType(
 Transport = Callable[[str, dict, dict, float], tuple[int, str]]
 
 
-def _one_line_json(body: str) -> str | None:
-    """The body re-serialized on one line when it is JSON, else None."""
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _is_json(body: str) -> bool:
+    """Whether the body is one JSON value; NaN and Infinity are none."""
     try:
-        return json.dumps(json.loads(body), ensure_ascii=False, separators=(",", ":"))
-    except (ValueError, TypeError):
-        return None
+        # Numbers stay text: their length and precision do not matter here.
+        json.loads(body, parse_int=str, parse_float=str, parse_constant=_not_json)
+    except (ValueError, TypeError, RecursionError):
+        return False
+    return True
 
 
 def api_fetch(
@@ -55,7 +65,8 @@ def api_fetch(
     ``make_transport`` is called once per task (one HTTP session per task).
     Credentials come in ``headers`` from the caller's environment and never
     enter a table.  A status other than 200 or a body that is not JSON is
-    a failed fetch: the row keeps the status and carries an ``error``.
+    a failed fetch: the row keeps the status and carries an ``error``.  ``payload``
+    is the body as it came.
     """
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
     cols = requests.select("request_id", "api", "endpoint", "url", "params").repartition(n, "request_id")
@@ -73,12 +84,9 @@ def api_fetch(
                     status, body = transport(row["url"], params, hdrs, timeout_s)
                     if status != 200:
                         error = f"HTTP {status}"
-                        payload = body
-                    else:
-                        payload = _one_line_json(body)
-                        if payload is None:
-                            error = "response is not JSON"
-                            payload = body
+                    elif not _is_json(body):
+                        error = "response is not JSON"
+                    payload = body
                 except Exception as exc:
                     error = f"{type(exc).__name__}: {exc}"
                 out.append(
@@ -89,6 +97,18 @@ def api_fetch(
     return cols.mapInPandas(run, RESPONSE)
 
 
+def retry_table(failed: DataFrame, requests: DataFrame, after: _dt.timedelta = RETRY_AFTER) -> DataFrame:
+    """The failed fetches' requests with the time ``due_at`` at which each is to be fetched again."""
+    due = failed.select("request_id", (F.col("fetched_at") + F.lit(after)).alias("due_at"))
+    return requests.join(due.groupBy("request_id").agg(F.max("due_at").alias("due_at")), "request_id")
+
+
+def due_retries(retries: DataFrame, now: _dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """(due, waiting) of a retry table: what to fetch with the next polls, and what to keep."""
+    is_due = F.col("due_at") <= F.lit(now)
+    return retries.where(is_due).drop("due_at"), retries.where(~is_due)
+
+
 def split_fetch_errors(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(succeeded, failed) responses, split on ``error``.  Materialize
     ``responses`` first (write it once) so both sides see the same fetches."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake import schemas
@@ -36,8 +36,8 @@ def with_feed(responses: DataFrame, requests: DataFrame, catalog: DataFrame) ->
     """Responses of known requests, with the request's feed and schedule.
 
     Requests must already hold one row per request_id.  Responses whose request
-    is unknown are dropped (inner join).  The feed catalog is a small lookup
-    table and is broadcast behind a row-count check.
+    is unknown are dropped (inner join).  Classify responses before this join: then
+    payloads travel through it only where they are needed afterwards.
     """
     req = requests.select("request_id", "feed_id", "scheduled_at")
     cat = catalog.select("feed_id", "api", "endpoint", "kind")
@@ -51,6 +51,33 @@ def classify(df: DataFrame) -> DataFrame:
     )
 
 
+def not_json_bodies(classified: DataFrame) -> DataFrame:
+    """Bodies of successful fetches that are not one JSON value, as they came; null where there was none."""
+    return classified.where(F.col("reason") == "not_json").select(
+        "response_id", "request_id", "api", "endpoint", "fetched_at", "payload"
+    )
+
+
+def retries(requests: DataFrame, classified: DataFrame, after: _dt.timedelta) -> DataFrame:
+    """Every request whose first fetch failed, with its reason and what became of the second.
+
+    ``classified`` needs no payload.  A request's fetches are ordered by time, then id.
+    """
+    attempt = F.struct("fetched_at", "response_id", "reason", "landed")
+    order = Window.partitionBy("request_id").orderBy("fetched_at", "response_id")
+    numbered = classified.select("request_id", attempt.alias("attempt"), F.row_number().over(order).alias("n"))
+    known = numbered.where("n <= 2").join(requests.select("request_id").distinct(), "request_id", "left_semi")
+    pairs = known.groupBy("request_id").agg(
+        F.max(F.when(F.col("n") == 1, F.col("attempt"))).alias("first"),
+        F.max(F.when(F.col("n") == 2, F.col("attempt"))).alias("second"),
+    )
+    state = F.when(F.col("second").isNull(), "unanswered").when(F.col("second.landed"), "recovered").otherwise("failed")
+    return pairs.where(~F.col("first.landed")).select(
+        "request_id", "first.reason", (F.col("first.fetched_at") + F.lit(after)).alias("due_at"),
+        F.col("second.response_id").alias("retry_response_id"), state.alias("state"),
+    )
+
+
 def landing_report(classified: DataFrame) -> DataFrame:
     """One report row per response: its landing decision, reason and key."""
     key = F.when(

@@ -20,6 +20,7 @@ from feedlake.functions.keys import landing_key
 from feedlake.operators import curate as cur
 from feedlake.operators import digest as dig
 from feedlake.operators import responses as resp
+from feedlake.operators.fetch import RETRY_AFTER
 from feedlake.session import configure, run_dir
 from feedlake.sources import lake, snapshots, tables
 
@@ -38,10 +39,9 @@ def classified_responses(
     responses = tables.poll_responses(spark, tables_dir)
     if hour is not None:
         responses = responses.where(resp.in_hour(F.col("fetched_at"), *hour))
-    joined = resp.with_feed(
-        responses, tables.poll_requests(spark, tables_dir), tables.feed_catalog(spark, tables_dir)
+    return resp.with_feed(
+        resp.classify(responses), tables.poll_requests(spark, tables_dir), tables.feed_catalog(spark, tables_dir)
     )
-    return resp.classify(joined)
 
 
 def ingest(classified: DataFrame, raw_root: str, rejected_root: str | None = None) -> DataFrame:
@@ -55,8 +55,7 @@ def ingest(classified: DataFrame, raw_root: str, rejected_root: str | None = Non
     landed = classified.where(F.col("landed")).select("api", "endpoint", "fetched_at", "payload")
     lake.land_raw_json(landed, raw_root)
     if rejected_root:
-        bad = classified.where(F.col("reason") == "not_json")
-        bad.select("response_id", "api", "endpoint", "fetched_at", "payload").write.parquet(rejected_root)
+        resp.not_json_bodies(classified).write.parquet(rejected_root)
     return resp.landing_report(classified)
 
 
@@ -67,6 +66,33 @@ def ingest_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(classified_responses(spark, tables_dir), f"{root}/raw", f"{root}/rejected")
 
 
+def quarantined_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bodies that should be JSON but are not, kept as fetched in a folder of their own."""
+    configure(spark)
+    folder = f"{run_dir(spark, 'quarantined_bodies')}/rejected"
+    bodies = resp.not_json_bodies(classified_responses(spark, tables_dir)).where(F.col("payload").isNotNull())
+    bodies.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def retry_failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every failed poll, fetched once more when due; what then succeeds is landed.
+
+    The recorded responses stand in for the transport: a request's second one
+    answers its retry.  ``operators.fetch`` keeps the retry table for a live one.
+    """
+    configure(spark)
+    root = run_dir(spark, "retry_failed_fetches")
+    classified = resp.classify(tables.poll_responses(spark, tables_dir))
+    requests = tables.poll_requests(spark, tables_dir)
+    resp.retries(requests, classified.drop("payload"), RETRY_AFTER).write.parquet(f"{root}/retries")
+    found = spark.read.parquet(f"{root}/retries")
+    recovered = found.where("state = 'recovered'").select(F.col("retry_response_id").alias("response_id"))
+    landed = resp.with_feed(classified.join(recovered, "response_id"), requests, tables.feed_catalog(spark, tables_dir))
+    lake.land_raw_json(landed.select("api", "endpoint", "fetched_at", "payload"), f"{root}/raw")
+    return found
+
+
 def poll_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled polls against their fetch attempts: missing, retried, landed, lag."""
     configure(spark)
@@ -79,7 +105,7 @@ def feed_health_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     responses = tables.poll_responses(spark, tables_dir)
     req = tables.poll_requests(spark, tables_dir).select("request_id", "feed_id", "scheduled_at")
-    return resp.feed_health_hourly(resp.classify(responses.join(req, "request_id")))
+    return resp.feed_health_hourly(resp.classify(responses).drop("payload").join(req, "request_id"))
 
 
 def poll_schedule_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from feedlake.operators import subscribers as subs
 from feedlake.operators import topics as tops
 from feedlake.plans import subscribers as subscriber_jobs
 from feedlake.session import configure, run_dir
-from feedlake.sources import snapshots, tables
+from feedlake.sources import lake, members, snapshots, tables
 from feedlake.sources.topics import publish_rows
+from feedlake.streaming import waves
 
 
 def topic_records_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,24 +64,25 @@ def notify_subscribers(
     tables_dir: str,
     sender: delivery.Sender | None = None,
     content_cols: tuple[str, ...] = delivery.CONTENT,
+    state: str | None = None,
 ) -> DataFrame:
     """Every topic message to every stored subscriber, as an outbox.
 
-    With a ``sender``, which gets ``content_cols`` of each message, the outbox is
-    delivered.  The run's folder then keeps records that are not valid UTF-8, every
-    outcome, and the subscribers not lost for good as a snapshot.
+    With a ``sender``, which gets ``content_cols`` of each message, the messages are
+    delivered in waves (``streaming.waves``).  ``state`` is a folder to keep between
+    runs: a run sends only what came after the topic positions saved there, and to
+    the subscribers that are left.  Without it every run starts anew.  The surviving
+    set is saved as a snapshot.
     """
     configure(spark)
     records = tables.topic_records(spark, tables_dir)
     stored = subs.load_subscribers(tables.subscriber_files(spark, tables_dir))
     if sender is not None:
-        root = run_dir(spark, "notify_subscribers")
-        tops.decode_records(records).where(~F.col("valid")).drop("valid", "text").write.parquet(f"{root}/invalid")
-        delivery.deliver_outbox(outbox(records, stored), sender, content_cols=content_cols).write.parquet(
-            f"{root}/results"
-        )
-        left = delivery.survivors(stored, spark.read.parquet(f"{root}/results"))
-        snapshots.write_snapshot(left, f"{root}/subscribers")
+        root = state or run_dir(spark, "notify_subscribers")
+        if not lake.exists(spark, f"{root}/members"):
+            members.change(stored, True, f"{root}/members")
+        waves.deliver_in_waves(records, sender, root, content_cols=content_cols)
+        snapshots.write_snapshot(members.current(spark, f"{root}/members"), f"{root}/subscribers")
     return outbox(records, stored)
 
 

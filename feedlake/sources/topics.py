@@ -12,10 +12,34 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake import schemas
+from feedlake.session import run_dir
+from feedlake.sources.lake import exists
+
+
+def last_offset(spark: SparkSession, topic: str, root: str, partition: int = 0) -> int:
+    """The greatest offset of a partition of a file-backed topic; -1 if it has none."""
+    records = topic_scan(spark, [topic], root, streaming=False)
+    return records.where(F.col("partition") == partition).agg(F.coalesce(F.max("offset"), F.lit(-1))).first()[0]
+
+
+def with_offsets(placed: DataFrame, after: int) -> DataFrame:
+    """The rows with an ``offset`` each, without gaps, going on from ``after``.
+
+    ``place`` is what ``monotonically_increasing_id`` gave each row when the rows were
+    stored: its upper bits name the task, the lower ones count the task's rows.
+    Only the number of rows per task is summed up in order.
+    """
+    placed = placed.withColumn("task", F.shiftright("place", 33))
+    tasks = placed.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
+    first = tasks.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("first"))
+    number = F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(first, "task").withColumn("offset", F.lit(after + 1) + F.col("first") + number).drop(
+        "place", "task", "first"
+    )
 
 
 def topic_publish(
@@ -24,12 +48,14 @@ def topic_publish(
     root: str | None = None,
     transport: str = "files",
     kafka_options: dict[str, str] | None = None,
+    timestamp: Column | None = None,
+    after: int = -1,
 ) -> None:
     """Publish the ``value`` column of ``df`` as keyless records on ``topic``.
 
-    With the file transport, records get the publish time as ``timestamp``;
-    ``partition`` and ``offset`` are assigned by readers of the Kafka
-    transport only and are null here.
+    With the file transport the records join partition 0: their offsets go on from
+    its last one, or from ``after`` if that is greater, and ``timestamp`` is the
+    publish time unless given.  One publisher at a time may write to a file-backed topic.
     """
     if transport == "kafka":
         (
@@ -42,13 +68,18 @@ def topic_publish(
         return
     if root is None:
         raise ValueError("a file-backed topic needs a root folder")
-    out = df.select(
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.encode(F.col("value").cast("string"), "UTF-8").alias("value"),
+    spark = df.sparkSession
+    staged = run_dir(spark, "topic_publish")
+    values = df.select(F.encode(F.col("value").cast("string"), "UTF-8").alias("value"))
+    values.withColumn("place", F.monotonically_increasing_id()).write.parquet(staged)
+    folder = os.path.join(root, f"topic={topic}")
+    if exists(spark, folder):
+        after = max(after, last_offset(spark, topic, root))
+    out = with_offsets(spark.read.parquet(staged), after).select(
+        F.lit(0).alias("partition"), "offset",
+        (F.current_timestamp() if timestamp is None else timestamp).alias("timestamp"), "value",
     )
-    out.write.mode("append").parquet(os.path.join(root, f"topic={topic}"))
+    out.write.mode("append").parquet(folder)
 
 
 def publish_rows(rows: DataFrame, topic: str, run_root: str, value: str = "value", topic_root: str | None = None) -> DataFrame:

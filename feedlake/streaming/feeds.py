@@ -32,7 +32,7 @@ def land_responses(
 ):
     """Land each landed payload once under api/endpoint/date/hour and keep a
     report row per response, across restarts on ``checkpoint``."""
-    classified = resp.classify(resp.with_feed(responses, requests, catalog))
+    classified = resp.with_feed(resp.classify(responses), requests, catalog)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -47,7 +47,23 @@ def land_responses(
 
 
 def _page_key(*cols) -> "F.Column":
-    return json_text(F.struct(*cols))
+    return F.sha2(json_text(F.struct(*cols)), 256)
+
+
+# What the index of stored pages holds, by hour and batch.
+PAGE_INDEX = T.StructType([
+    T.StructField("dt", T.DateType()), T.StructField("hr", T.IntegerType()), T.StructField("page_key", T.StringType()),
+])
+
+
+def page_index(spark: SparkSession, store: str, kind: str) -> str:
+    """The folder beside ``store`` with a hash of every stored page; built if a filled store lacks it."""
+    index = f"{store.rstrip('/')}-pages"
+    if not lake.exists(spark, index) and lake.exists(spark, store):
+        content, schema = _content(kind)
+        keys = read_batches(spark, store, schema).select("dt", "hr", "batch", _page_key(*content).alias("page_key"))
+        keys.write.partitionBy("dt", "hr", "batch").parquet(index)
+    return index
 
 
 def curate_stream(
@@ -62,7 +78,7 @@ def curate_stream(
     """Keep curating landed pages of ``kind`` into ``store`` (partitioned by
     dt, hr, batch), one row per distinct page per fetch hour over the stream's
     life.  ``processed_time`` is the batch's run time."""
-    classified = resp.classify(resp.with_feed(responses, requests, catalog))
+    classified = resp.with_feed(resp.classify(responses), requests, catalog)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = resp.landed_of_kind(batch, kind)
@@ -77,20 +93,24 @@ def curate_stream(
 
 def store_new_pages(curated: DataFrame, store: str, batch_id: int, kind: str = feeds.KIND_EVENTS) -> None:
     """Write the pages of one micro-batch that ``store`` does not hold yet for
-    their hour, under ``batch=<batch_id>``.  Only the hours the batch touches
-    are read from the store, and a rerun of the batch ignores its own earlier
-    output, so each page is stored once per hour."""
+    their hour, under ``batch=<batch_id>``.  Pages are looked up by hash in the
+    index of the hours that the batch touches, so stored pages are not read again.
+    A rerun of the batch ignores its own earlier output, so each page is stored once
+    per hour."""
     spark = curated.sparkSession
     content, schema = _content(kind)
     curated = curated.withColumn("page_key", _page_key(*content)).persist()
     try:
-        stored = read_batches(spark, store, schema).where(F.col("batch") != batch_id)
+        index = page_index(spark, store, kind)
+        stored = read_batches(spark, index, PAGE_INDEX).where(F.col("batch") != batch_id)
         # One value per hour of the batch: as literals they prune the store's partitions.
         hour = F.concat_ws(" ", "dt", "hr")
         touched = [r[0] for r in curated.select(hour).distinct().collect()]
-        existing = stored.where(hour.isin(touched)).select("dt", "hr", _page_key(*content).alias("page_key"))
-        fresh = curated.join(existing, ["dt", "hr", "page_key"], "left_anti").drop("page_key")
+        existing = stored.where(hour.isin(touched)).select("dt", "hr", "page_key")
+        fresh = curated.join(existing, ["dt", "hr", "page_key"], "left_anti").persist()
         write_batch(fresh.select(*[f.name for f in schema.fields]), store, batch_id, ("dt", "hr"))
+        write_batch(fresh.select(*PAGE_INDEX.fieldNames()), index, batch_id, ("dt", "hr"))
+        fresh.unpersist()
     finally:
         curated.unpersist()
 

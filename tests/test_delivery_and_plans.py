@@ -77,7 +77,7 @@ def test_api_fetch_with_a_stub_transport(spark):
     responses = api_fetch(reqs, make_transport).cache()
     ok, failed = split_fetch_errors(responses)
     assert ok.count() == 28 and failed.count() == 12
-    assert {r["payload"] for r in ok.collect()} == {'{"id":%d}' % i for i in range(40) if i % 10 > 2}
+    assert {r["payload"] for r in ok.collect()} == {'{\n  "id": %d\n}' % i for i in range(40) if i % 10 > 2}
     kinds = {r["request_id"] % 10: (r["status"], r["error"] is not None) for r in failed.collect()}
     assert kinds[0] == (500, True) and kinds[1] == (200, True) and kinds[2] == (None, True)
     responses.unpersist()
