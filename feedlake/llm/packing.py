@@ -67,6 +67,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.recent: dict[bytes, bytes] = {b"": b""}
         self.older: dict[bytes, bytes] = {}
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ignores_case = self._ids(ascii_uppercase) == self._ids(ascii_uppercase.lower()) and all(
             self._ids(f"{a}b") == self._ids(f"{a.lower()}b") for a in ascii_uppercase
         )
@@ -88,8 +89,14 @@ class Encoder:
         return b"".join(ids)
 
     def _parts(self, word: bytes) -> tuple[bytes, bytes]:
-        """A word's stem and the punctuation after it."""
-        word = word.lower() if self.ignores_case else word
+        """A word's stem and the punctuation after it.
+
+        A word that holds one of the vocabulary's added tokens, in any case, is left as it is.
+        """
+        small = word.lower()
+        if any(token in small for token in self.added):
+            return word, b""
+        word = small if self.ignores_case else word
         stem = word.rstrip(self.parted)
         return (stem, word[len(stem) :]) if stem[-1:].isalnum() else (word, b"")
 
