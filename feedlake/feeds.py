@@ -15,8 +15,6 @@ KIND_POSTS = "posts"
 DIGEST_TOPIC = "event-digests"
 POST_TOPIC = "post-stream"
 
-# Curation reads the hour holding ``now`` minus this lag.
-CURATE_LAG = "2 minutes"
 
 # Messages whose HTML-escaped text is longer than this many code points are
 # sent as an attachment instead of inline.
@@ -34,4 +32,4 @@ BOT_USERNAME = "EventDigestBot"
 LANDING_PREFIX = "raw_data"
 
 # Reply to a start command ("You are subscribed to the mailing!").
-SUBSCRIBED_REPLY = "Вы подписаны на рассылку!"
+SUBSCRIBED_REPLY = "You will get every new message here."
