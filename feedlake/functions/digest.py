@@ -17,6 +17,9 @@ from feedlake.functions.json import lower_unicode_escapes
 # Separator between date and label in a summary: space, EM DASH (U+2014), space.
 SUMMARY_SEPARATOR = " — "
 
+# Unix times from the year 1 to the year 9999.
+UNIX_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 # ISO-8601 date or date-time: yyyy-MM-dd, optionally followed by
 # Thh:mm[:ss[.fraction]] and a zone Z or +hh:mm / -hh:mm.
 _ISO_DATE_TIME = (
@@ -56,6 +59,21 @@ def event_label(title: Column, symbol: Column) -> Column:
     return F.concat(title, F.lit(" ("), symbol, F.lit(")"))
 
 
+def article_label(title: Column, tags: Column) -> Column:
+    """``<title> (<first tag>)``, the title alone without a first tag; null without a title.
+
+    Tags are separated by ``|``."""
+    tag = F.substring_index(tags, "|", 1)
+    return F.when(tag != "", event_label(title, tag)).otherwise(title)
+
+
+def utc_text(seconds: Column) -> Column:
+    """Unix seconds as text like 2025-03-10T11:05:00Z (in feedlake jobs, whose sessions
+    use UTC); null outside the years 1 to 9999."""
+    known = F.when(seconds.between(*UNIX_SECONDS), seconds)
+    return F.date_format(F.timestamp_seconds(known), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def event_summary(date: Column, label: Column) -> Column:
     """Date and label joined by the separator, nulls skipped, '' if both null."""
     return F.concat_ws(SUMMARY_SEPARATOR, date, label)

@@ -12,14 +12,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.digest import event_date
+from feedlake.functions.digest import UNIX_SECONDS, event_date
 
 # Days before a day that its coverage is compared with.
 TREND_DAYS = 7
 # Days between an event and an article that covers it, at most.
 COVERAGE_DAYS = 3
-# Unix times from the year 1 to the year 9999.
-PUBLISHED_SECONDS = (-62_135_596_800, 253_402_300_799)
 # Articles of one symbol and day that meet its events in one join key.
 SLICE_ARTICLES = 10_000
 
@@ -34,7 +32,7 @@ def article_symbols(articles: DataFrame) -> DataFrame:
     Articles without id, publication time or tags, and empty tags, give nothing; a
     time outside the years 1 to 9999 counts as missing."""
     article = F.col("article")
-    tags = articles.where(article.id.isNotNull() & article.published_on.between(*PUBLISHED_SECONDS)).select(
+    tags = articles.where(article.id.isNotNull() & article.published_on.between(*UNIX_SECONDS)).select(
         article.id.alias("article_id"),
         F.to_date(F.timestamp_seconds(article.published_on)).alias("day"),
         F.explode(F.split(capitals(article.tags), r"\|")).alias("symbol"),

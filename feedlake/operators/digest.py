@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.digest import (
+    article_label,
     digest_message,
     event_date,
     event_label,
     event_summary,
     first_coin_symbol,
     iso_instant,
+    utc_text,
 )
 from feedlake.functions.json import json_text
 
@@ -90,6 +92,19 @@ def event_digest(curated: DataFrame, col: str = "body") -> DataFrame:
     return dedup_by_key(rendered.select("value"), ["value"])
 
 
+def news_digest(pages: DataFrame) -> DataFrame:
+    """Distinct one-line messages of every article on the news pages.
+
+    Like an event's message: the article's UTC time, then its date and label."""
+    articles = pages.select(F.explode("articles").alias("article")).where("article is not null")
+    timed = articles.select(
+        utc_text(F.col("article.published_on")).alias("timestamp"),
+        article_label(F.col("article.title"), F.col("article.tags")).alias("label"),
+    )
+    summary = event_summary(F.substring("timestamp", 1, 10), F.col("label"))
+    return dedup_by_key(timed.select(digest_message(F.col("timestamp"), summary).alias("value")), ["value"])
+
+
 def event_items(curated: DataFrame) -> DataFrame:
     """One row per listed event of every page, repeats included, with its
     projected fields and rendered message."""

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from feedlake import feeds, schemas
 from feedlake.operators import digest as ops
 from feedlake.operators import topics as topic_ops
+from feedlake.plans.ingest import classified_responses, news_pages
 from feedlake.session import configure, run_dir
 from feedlake.sources import tables
 from feedlake.sources.topics import publish_rows
@@ -70,6 +71,13 @@ def digest_unpublished(spark: SparkSession, tables_dir: str, topic_root: str | N
     return publish_rows(missing, feeds.DIGEST_TOPIC, run_dir(spark, "digest_unpublished"), topic_root=topic_root)
 
 
+def news_digest(spark: SparkSession, tables_dir: str, topic_root: str | None = None) -> DataFrame:
+    """Publish every distinct news message on the digest topic, and return them."""
+    configure(spark)
+    messages = ops.news_digest(news_pages(classified_responses(spark, tables_dir)))
+    return publish_rows(messages, feeds.DIGEST_TOPIC, run_dir(spark, "news_digest"), topic_root=topic_root)
+
+
 def upcoming_events(spark: SparkSession, tables_dir: str, now: _dt.datetime = AGENDA_NOW, days: int = 7) -> DataFrame:
     """Events of the ``days`` days from ``now`` on, as they were last announced."""
     configure(spark)
